@@ -12,6 +12,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row.
+
+    The value is bound to a lambda variable, so the optimizer cannot copy
+    its expression into every place ``body`` uses it. This keeps deeply
+    composed formulas (pricing inside sizing inside gating) linear in size.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def let_fields(body, **values: Column) -> Column:
+    """Like :func:`let` for several values, passed to ``body`` as keyword arguments."""
+    names = list(values)
+    packed = F.struct(*[values[n].alias(n) for n in names])
+    return let(packed, lambda s: body(**{n: s[n] for n in names}))
+
+
 def is_finite(c: Column | str) -> Column:
     """Not null, not NaN and not infinite. False (never null) otherwise."""
     x = _col(c)
@@ -55,9 +72,7 @@ def _horner(coefficients, x: Column) -> Column:
     return acc
 
 
-def norm_cdf(c: Column | str) -> Column:
-    """Standard normal CDF, accurate to about 1e-15, as plain arithmetic."""
-    x = _col(c)
+def _norm_cdf(x: Column) -> Column:
     ax = F.abs(x)
     e = F.exp(-ax * ax / 2.0)
     near = e * _horner(_HART_NUM, ax) / _horner(_HART_DEN, ax)
@@ -73,6 +88,11 @@ def norm_cdf(c: Column | str) -> Column:
     return F.when(x > 0, 1.0 - tail).otherwise(tail)
 
 
+def norm_cdf(c: Column | str) -> Column:
+    """Standard normal CDF, accurate to about 1e-15, as plain arithmetic."""
+    return let(_col(c), _norm_cdf)
+
+
 def norm_cdf_py(x: float) -> float:
     """Scalar normal CDF for tests and local checks."""
     return 0.5 * math.erfc(-x / math.sqrt(2.0))

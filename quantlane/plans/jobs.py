@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlane.operators import indicators as ind
-from quantlane.operators.smoothing import ewm
+from quantlane.operators.smoothing import ewm, with_smoothed_indicators
 from quantlane.plans import features as feat
 from quantlane.plans.snapshots import vwap_distance_snapshot as _vwap_snapshot
 from quantlane.sources import bars as bar_source
 from quantlane.sources.tables import read_table
 from quantlane.sources.vol_index import vol_index_scan as _index_scan
-from quantlane.operators.smoothing import with_smoothed_indicators
 
 ORDER = feat.ORDER
 
@@ -163,3 +162,255 @@ def vol_index_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def vwap_distance_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """symbol, ts, close, vwap, dist_to_vwap, vix_close for each symbol's latest usable bar."""
     return _vwap_snapshot(clean_bars(spark, data_dir), index_series(spark, data_dir))
+
+
+# --- ingest and scans --------------------------------------------------------
+
+def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the raw downloads into the bar store and return its clean bars.
+
+    The store lives under the shared folder (``spark.checkpoint.dir``), keyed
+    by input folder; rerunning over the same input leaves it unchanged.
+    """
+    from quantlane.session import ensure_checkpoint_dir, job_dir
+
+    ensure_checkpoint_dir(spark)
+    store = job_dir(spark, "bar_store", data_dir)
+    bar_source.upsert_store(spark, raw_bars(spark, data_dir), store)
+    return bar_source.store_clean_bars(bar_source.read_store(spark, store))
+
+
+def bars_scan(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = 60, symbols=None) -> DataFrame:
+    """Clean bars of a universe over a lookback ending at ``as_of`` (default: latest clean bar)."""
+    return bar_source.bars_scan(raw_bars(spark, data_dir), as_of, lookback_days, symbols)
+
+
+def bars_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, n_rows, n_keys, n_rejected, n_clean, n_missing_slots."""
+    return bar_source.validation_report(raw_bars(spark, data_dir))
+
+
+def market_hours_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade prints made between 09:15 and 15:30 exchange time, unchanged."""
+    from quantlane.sources.ticks import market_hours_filter as _filter
+
+    return _filter(read_table(spark, data_dir, "ticks"))
+
+
+def bars_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute OHLCV bars (with print counts) from trade prints."""
+    from quantlane.operators.resample import bars_resample as _resample
+
+    return _resample(read_table(spark, data_dir, "ticks"))
+
+
+def instrument_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, display_name, lot_size, strike_step, universe_pos for every traded symbol."""
+    from quantlane.sources.instruments import instrument_lookup as _lookup
+
+    symbols = clean_bars(spark, data_dir).select("symbol").distinct()
+    return _lookup(symbols, read_table(spark, data_dir, "instruments")).select(
+        "symbol", "display_name", "lot_size", "strike_step", "universe_pos"
+    )
+
+
+def available_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, n_bars, available."""
+    from quantlane.sources.instruments import available_symbols as _available
+
+    return _available(clean_bars(spark, data_dir), index_series(spark, data_dir),
+                      read_table(spark, data_dir, "instruments"))
+
+
+# --- options and sizing ------------------------------------------------------
+
+def price_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """spec_id, is_call, premium for every option spec."""
+    from quantlane.operators.options import price_options as _price
+
+    return _price(read_table(spark, data_dir, "option_specs"))
+
+
+def transaction_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete trade request: turnover, the six charges, gross and net profit."""
+    from quantlane.operators.options import transaction_costs as _costs
+
+    return _costs(read_table(spark, data_dir, "trade_requests"))
+
+
+def size_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """request_id, has_plan and the plan for the smallest lot count reaching the target."""
+    from quantlane.operators.options import size_positions as _size
+
+    return _size(read_table(spark, data_dir, "trade_requests"))
+
+
+def exit_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """request_id, option_entry, option_target, option_stop."""
+    from quantlane.operators.options import exit_levels as _levels
+
+    return _levels(read_table(spark, data_dir, "trade_requests"))
+
+
+# --- gates and signals from outside scores ----------------------------------
+
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "direction_scores")
+
+
+def _evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quantlane.plans.signals import evaluate_scores
+
+    return evaluate_scores(_scores(spark, data_dir), read_table(spark, data_dir, "instruments"))
+
+
+def noise_band_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """score_id, run_id, symbol, prob_up outside the 46-54% band."""
+    from quantlane.operators.gates import noise_band_filter as _nb
+
+    return _nb(_scores(spark, data_dir))
+
+
+def direction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """score_id, direction, confidence for scores outside the noise band."""
+    from quantlane.operators.gates import direction_confidence as _dc
+    from quantlane.operators.gates import noise_band_filter as _nb
+
+    return _dc(_nb(_scores(spark, data_dir)))
+
+
+def trend_veto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """score_id, run_id, symbol, direction, confidence, trend_alignment of scores the trend allows."""
+    from quantlane.operators.gates import trend_veto as _veto
+
+    return _veto(_scores(spark, data_dir))
+
+
+def select_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """score_id, symbol, direction, strike_step, strike, option_type, lot_size."""
+    from quantlane.plans.signals import select_contracts as _select
+
+    return _select(_evaluated(spark, data_dir))
+
+
+def signal_gate_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """score_id, run_id, symbol, status."""
+    from quantlane.plans.signals import gate_status_table
+
+    return gate_status_table(_evaluated(spark, data_dir))
+
+
+def signal_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published signal records of the scores that pass every gate."""
+    from quantlane.plans.signals import signal_records
+
+    return signal_records(_evaluated(spark, data_dir))
+
+
+def rank_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """run_id, score_id, rank."""
+    from quantlane.plans.signals import rank_signals as _rank
+
+    return _rank(_evaluated(spark, data_dir))
+
+
+def signals_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked flat signal table of every run; also writes it and the per-score status.
+
+    Outputs go under the shared folder, partitioned by run date; a rerun
+    replaces the rows of the dates it covers.
+    """
+    import os
+
+    from quantlane.plans.signals import flat_signals, gate_status_table, ranked_signals
+    from quantlane.session import job_dir
+
+    evaluated = _evaluated(spark, data_dir).withColumn("run_date", F.to_date(F.col("run_ts")))
+    out = job_dir(spark, "signals_from_scores", data_dir)
+    flat = flat_signals(ranked_signals(evaluated).withColumn("run_date", F.to_date(F.col("run_ts"))), ["run_date"])
+    (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(os.path.join(out, "signals")))
+    status = gate_status_table(evaluated, ["run_date"])
+    (status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(os.path.join(out, "status")))
+    return spark.read.parquet(os.path.join(out, "signals")).drop("run_date")
+
+
+def signals_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """run_id, timestamp_ist, n_signals, payload; writes one document per run and JSON lines."""
+    import os
+
+    from quantlane.plans.signals import ranked_signals, run_payloads
+    from quantlane.session import job_dir
+    from quantlane.sources.signal_payloads import write_json_lines, write_run_documents
+
+    scores = _scores(spark, data_dir)
+    payloads = run_payloads(scores, ranked_signals(_evaluated(spark, data_dir)))
+    out = job_dir(spark, "signals_json_sink", data_dir)
+    write_run_documents(payloads, os.path.join(out, "documents"))
+    write_json_lines(payloads, os.path.join(out, "payloads"))
+    return payloads.drop("run_date")
+
+
+def signals_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per saved signal (or one empty row per signal-less document)."""
+    from quantlane.sources.signal_payloads import signals_json_scan as _scan
+
+    return _scan(read_table(spark, data_dir, "signal_runs"))
+
+
+def signal_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard rows of the saved payloads."""
+    from quantlane.plans.signals import signal_board as _board
+    from quantlane.sources.signal_payloads import signals_json_scan as _scan
+
+    return _board(_scan(read_table(spark, data_dir, "signal_runs")), read_table(spark, data_dir, "instruments"))
+
+
+# --- feature table and its views ---------------------------------------------
+
+def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned feature table over all clean bars, also written keyed by symbol and ts."""
+    import os
+
+    from quantlane.session import job_dir
+
+    out = os.path.join(job_dir(spark, "features", data_dir), "features")
+    table = features(spark, data_dir)
+    table.write.mode("overwrite").partitionBy("symbol").parquet(out)
+    return spark.read.parquet(out).select(*feat.FEATURE_TABLE_COLUMNS)
+
+
+def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, n_bars, n_kept, n_dropped."""
+    return feat.clean_features_report(clean_bars(spark, data_dir), features(spark, data_dir))
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, ts, features (nine doubles), target."""
+    return feat.feature_matrix(features(spark, data_dir))
+
+
+def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, ts, row_index, n_rows."""
+    return feat.order_series(features(spark, data_dir)).select("symbol", "ts", "row_index", "n_rows")
+
+
+def purged_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, ts, row_index, split."""
+    return feat.purged_split(features(spark, data_dir)).select("symbol", "ts", "row_index", "split")
+
+
+def class_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, n_train, n_labels, eligible."""
+    return feat.class_guard(feat.purged_split(features(spark, data_dir)))
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, ts, spot, trend_alignment and the eight numeric features of the last feature row."""
+    return feat.latest_snapshot(features(spark, data_dir))
+
+
+def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, n_returns, sigma."""
+    return feat.realized_volatility(features(spark, data_dir))

@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from quantlane import config
 from quantlane.functions.numeric import finite_or_null
-from quantlane.functions.timeutil import ntz_literal, to_exchange_time, to_instant
+from quantlane.functions.timeutil import floor_time, ntz_literal, time_literal, time_of_day, to_exchange_time, to_instant
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 CLEAN_COLUMNS = ("symbol", "ts", "session_date", "open", "high", "low", "close", "volume", "fetched_at")
@@ -68,7 +68,7 @@ def reject_reason() -> Column:
     )
 
 
-def _latest_by_fetch(rows: DataFrame, columns) -> DataFrame:
+def _latest_by_fetch(rows: DataFrame, columns, count_rows: bool = False) -> DataFrame:
     """One row per ``(symbol, ts)`` holding ``columns`` of its latest ``fetched_at``.
 
     One ``max_by`` per column keeps fixed-width buffers, so the aggregation
@@ -79,6 +79,7 @@ def _latest_by_fetch(rows: DataFrame, columns) -> DataFrame:
     return rows.groupBy("symbol", "ts").agg(
         *[F.max_by(F.col(c), fetched).alias(c) for c in columns if c != "fetched_at"],
         F.max(fetched).alias("fetched_at"),
+        *([F.count(F.lit(1)).alias("n_fetches")] if count_rows else []),
     )
 
 
@@ -206,3 +207,39 @@ def bars_scan(raw: DataFrame, as_of: datetime | None = None, lookback_days: int
     return scanned.where(
         (F.col("ts") > ntz_literal(start)) & (F.col("ts") <= ntz_literal(as_of))
     ).drop("fetched_at")
+
+
+def on_session_grid(local_ts, minutes: int = config.BAR_MINUTES, first: str = config.SESSION_OPEN,
+                    bars_per_session: int = config.BARS_PER_SESSION):
+    """True when a wall-clock time is one of the session's bar starts (09:15 ... 15:25)."""
+    tod = time_of_day(local_ts)
+    start = time_literal(first)
+    end = start + F.expr(f"INTERVAL {minutes * (bars_per_session - 1)} MINUTES")
+    return (tod >= start) & (tod <= end) & (floor_time(local_ts, minutes) == local_ts)
+
+
+def validation_report(raw: DataFrame, zone: str = config.EXCHANGE_ZONE) -> DataFrame:
+    """Per symbol: raw rows, distinct bars, rejected and clean bars, and empty grid slots.
+
+    Sessions are the dates holding any clean bar of any symbol; each has
+    ``BARS_PER_SESSION`` slots. One pass groups by bar, a second by symbol;
+    the session count is one scalar.
+    """
+    latest = _latest_by_fetch(normalize_columns(raw), (*PRICE_COLUMNS, "volume"), count_rows=True)
+    local = to_exchange_time("ts", zone)
+    keyed = latest.select(
+        "symbol", local.alias("ts"), F.col("n_fetches"), reject_reason().isNull().alias("ok"),
+    )
+    n_sessions = keyed.where("ok").select(F.col("ts").cast("date")).distinct().count()
+    slots = n_sessions * config.BARS_PER_SESSION
+    per_symbol = keyed.groupBy("symbol").agg(
+        F.sum("n_fetches").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).cast("long").alias("n_keys"),
+        F.count(F.when(~F.col("ok"), F.lit(1))).cast("long").alias("n_rejected"),
+        F.count(F.when(F.col("ok"), F.lit(1))).cast("long").alias("n_clean"),
+        F.count(F.when(F.col("ok") & on_session_grid(F.col("ts")), F.lit(1))).cast("long").alias("_filled"),
+    )
+    return per_symbol.select(
+        "symbol", "n_rows", "n_keys", "n_rejected", "n_clean",
+        (F.lit(slots) - F.col("_filled")).cast("long").alias("n_missing_slots"),
+    )
