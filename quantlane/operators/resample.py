@@ -28,6 +28,26 @@ def tag_windows(ticks: DataFrame, minutes: int = config.BAR_MINUTES, zone: str =
     )
 
 
+def aggregate_bars(prints: DataFrame, open_order, close_order, with_count: bool = True) -> DataFrame:
+    """OHLCV per ``(symbol, ts)`` from window-tagged prints.
+
+    open is the price of the print first by ``open_order`` and close the one
+    last by ``close_order`` (orderings are struct columns, so ties can be
+    broken by further fields); high and low are the extremes and volume the
+    sum of sizes.
+    """
+    aggs = [
+        F.min_by("price", open_order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", close_order).alias("close"),
+        F.sum("size").cast("long").alias("volume"),
+    ]
+    if with_count:
+        aggs.append(F.count(F.lit(1)).cast("long").alias("n_ticks"))
+    return prints.groupBy("symbol", "ts").agg(*aggs)
+
+
 def bars_from_prints(tagged: DataFrame) -> DataFrame:
     """OHLCV bars from window-tagged valid prints; repeated tick ids count once.
 
@@ -39,14 +59,7 @@ def bars_from_prints(tagged: DataFrame) -> DataFrame:
         F.first("local_ts").alias("local_ts"), F.first("price").alias("price"), F.first("size").alias("size"),
     )
     order = F.struct("local_ts", "tick_id")
-    return unique.groupBy("symbol", "ts").agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("size").cast("long").alias("volume"),
-        F.count(F.lit(1)).cast("long").alias("n_ticks"),
-    )
+    return aggregate_bars(unique, order, order)
 
 
 def bars_resample(ticks: DataFrame, minutes: int = config.BAR_MINUTES, zone: str = config.EXCHANGE_ZONE) -> DataFrame:

@@ -414,3 +414,117 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """symbol, n_returns, sigma."""
     return feat.realized_volatility(features(spark, data_dir))
+
+
+# --- models ------------------------------------------------------------------
+
+def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    import os
+
+    from quantlane.plans import models
+    from quantlane.plans.universe import materialise
+    from quantlane.session import job_dir
+
+    path = os.path.join(job_dir(spark, "model_inputs", data_dir), "split")
+    return materialise(spark, models.split_matrix(features(spark, data_dir)), path)
+
+
+def fit_direction_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, n_train, base_score, trees: one boosted model per eligible symbol, stored as a table."""
+    import os
+
+    from quantlane.plans import models
+    from quantlane.plans.universe import materialise
+    from quantlane.session import job_dir
+
+    path = os.path.join(job_dir(spark, "direction_models", data_dir), "models")
+    return materialise(spark, models.fit_direction_models(_split_rows(spark, data_dir)), path)
+
+
+def score_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, ts, prob_up for each eligible symbol's latest feature row."""
+    from quantlane.plans import models
+
+    split = _split_rows(spark, data_dir)
+    return models.score_direction(split, models.fit_direction_models(split))
+
+
+def direction_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, n_train, n_test, accuracy, log_loss on held-out rows."""
+    from quantlane.plans import models
+
+    split = _split_rows(spark, data_dir)
+    return models.direction_model_eval(split, models.fit_direction_models(split))
+
+
+# --- the batch signal job ----------------------------------------------------
+
+def _universe(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = 60):
+    import os
+
+    from quantlane.plans.universe import evaluate_universe
+    from quantlane.session import job_dir
+
+    raw = raw_bars(spark, data_dir)
+    if as_of is None:
+        as_of = bar_source.latest_clean_ts(bar_source.clean_bars(raw))
+    lookback = bar_source.clean_bars(bar_source.scan_window(raw, as_of, lookback_days), cluster_by_symbol=True)
+    lookback = lookback.where(F.col("ts") > feat_start(as_of, lookback_days))
+    work = os.path.join(job_dir(spark, "signal_job", data_dir), as_of.strftime("%Y%m%dT%H%M%S"))
+    universe = evaluate_universe(spark, lookback, index_series(spark, data_dir),
+                                 read_table(spark, data_dir, "instruments"), work)
+    return universe, as_of, work
+
+
+def feat_start(as_of, lookback_days: int):
+    from datetime import timedelta
+
+    from quantlane.functions.timeutil import ntz_literal
+
+    return ntz_literal(as_of - timedelta(days=lookback_days))
+
+
+def symbol_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, status for every symbol in instruments or in clean bars."""
+    from quantlane.plans.universe import symbol_status as _status
+
+    return _status(_universe(spark, data_dir)[0])
+
+
+def generate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One priced, sized signal row per symbol whose status is 'signal'."""
+    from quantlane.plans.universe import generate_signals as _generate
+
+    return _generate(_universe(spark, data_dir)[0])
+
+
+def publish_signals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """timestamp_ist, n_signals, payload; writes the payload document and the status table."""
+    import os
+
+    from quantlane.plans.universe import materialise, publish_payload
+    from quantlane.plans.universe import symbol_status as _status
+
+    universe, as_of, work = _universe(spark, data_dir, as_of)
+    universe = materialise(spark, universe, os.path.join(work, "universe"))
+    _status(universe).write.mode("overwrite").parquet(os.path.join(work, "symbol_status"))
+    payload = publish_payload(universe, as_of)
+    out = os.path.join(os.path.dirname(work), "payload")
+    payload.select("payload").coalesce(1).write.mode("overwrite").text(out)
+    return payload
+
+
+# --- bars built from trade prints ----------------------------------------------
+
+def tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table of market-hours bars resampled from trade prints."""
+    from quantlane.plans.snapshots import tick_features as _tick_features
+
+    return _tick_features(read_table(spark, data_dir, "ticks"), index_series(spark, data_dir))
+
+
+def tick_vwap_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per traded symbol, latest usable tick-built close vs. session VWAP, with the index value."""
+    from quantlane.plans.snapshots import tick_vwap_snapshot as _snapshot
+
+    return _snapshot(read_table(spark, data_dir, "ticks"), index_series(spark, data_dir))
