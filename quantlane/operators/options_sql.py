@@ -1,9 +1,16 @@
 """Reference SQL (DuckDB) for fees, sizing and exit levels.
 
+Rounding goes through an exact decimal of the double, so a value just
+below a half step rounds down as it does in exact arithmetic.
+
 Sizing is a brute-force search over every lot count from 1 to 500, so it
 checks the closed form used by the Spark operator independently.
 """
 
+def _round(expr: str, digits: int) -> str:
+    return f"CAST(round(CAST({expr} AS DECIMAL(38, 18)), {digits}) AS DOUBLE)"
+
+
 _COSTS = """
     40 + sell * 0.0015 + (buy + sell) * 0.0003503 + (buy + sell) * 0.000001 + buy * 0.00003
        + (40 + (buy + sell) * 0.0003503 + (buy + sell) * 0.000001) * 0.18"""
@@ -38,17 +45,17 @@ best AS (
     SELECT request_id, min(L) AS L FROM c WHERE gross - fees >= target_net_profit GROUP BY request_id
 )
 SELECT t.request_id, b.L IS NOT NULL AS has_plan, CAST(b.L AS INTEGER) AS required_lots,
-       c.qty AS required_qty, round(c.buy, 2) AS capital_required, round(c.gross, 2) AS gross_profit,
-       round(c.fees, 2) AS total_taxes_fees, round(c.gross - c.fees, 2) AS net_profit
+       c.qty AS required_qty, {_round("c.buy", 2)} AS capital_required, {_round("c.gross", 2)} AS gross_profit,
+       {_round("c.fees", 2)} AS total_taxes_fees, {_round("c.gross - c.fees", 2)} AS net_profit
 FROM trade_requests t
 LEFT JOIN best b ON b.request_id = t.request_id
 LEFT JOIN c ON c.request_id = b.request_id AND c.L = b.L
 """
 
-EXIT_LEVELS_SQL = """
-SELECT request_id, round(entry_price, 1) AS option_entry,
-       round(entry_price * (1 + target_move_pct), 1) AS option_target,
-       round(entry_price * 0.85, 1) AS option_stop
+EXIT_LEVELS_SQL = f"""
+SELECT request_id, {_round("entry_price", 1)} AS option_entry,
+       {_round("entry_price * (1 + target_move_pct)", 1)} AS option_target,
+       {_round("entry_price * 0.85", 1)} AS option_stop
 FROM trade_requests
 WHERE entry_price IS NOT NULL
 """

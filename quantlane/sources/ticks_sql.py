@@ -1,4 +1,8 @@
-"""Reference SQL (DuckDB) for trade prints."""
+"""Reference SQL (DuckDB) for trade prints.
+
+``isfinite(x) OR isinf(x)`` spells "not NaN": it holds for every number
+but NaN, whatever the NaN's bit pattern.
+"""
 
 MARKET_HOURS_FILTER_SQL = """
 SELECT tick_id, symbol, ts, price, size, received_at FROM ticks
@@ -10,7 +14,7 @@ PRINTS_CTE = """
 prints AS (
     SELECT DISTINCT ON (tick_id) tick_id, symbol, timezone('Asia/Kolkata', ts) AS lt, price, size
     FROM ticks
-    WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0 AND size IS NOT NULL AND size >= 0
+    WHERE price IS NOT NULL AND (isfinite(price) OR isinf(price)) AND price > 0 AND size IS NOT NULL AND size >= 0
 ),
 windows AS (
     SELECT symbol, time_bucket(INTERVAL 5 MINUTE, lt) AS ts, lt, tick_id, price, size FROM prints

@@ -37,9 +37,14 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _missing(v) -> bool:
+    if v is None or v is pd.NaT or v is pd.NA:
+        return True
+    return isinstance(v, float) and math.isnan(v)
+
+
 def _close(a, b, rel: float, abs_tol: float) -> bool:
-    a_missing = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_missing = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+    a_missing, b_missing = _missing(a), _missing(b)
     if a_missing or b_missing:
         return a_missing and b_missing
     if isinstance(a, float) or isinstance(b, float):
