@@ -76,8 +76,9 @@ def _norm_cdf(x: Column) -> Column:
     ax = F.abs(x)
     e = F.exp(-ax * ax / 2.0)
     near = e * _horner(_HART_NUM, ax) / _horner(_HART_DEN, ax)
+    # Continued fraction of the Mills ratio, evaluated from the innermost term out.
     cont = ax + 0.65
-    for k in (1.0, 2.0, 3.0, 4.0):
+    for k in (4.0, 3.0, 2.0, 1.0):
         cont = ax + k / cont
     far = e / cont / _SQRT_2PI
     tail = (

@@ -25,6 +25,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quantlane import config
 
@@ -116,9 +117,7 @@ def ewm_grouped(df: DataFrame, series: dict[str, tuple[str, float]], partition_b
     group is one series, sorted by ``order_by`` inside the task.
     """
     names = list(series)
-    schema = df.schema
-    for n in names:
-        schema = schema.add(n, "double")
+    schema = T.StructType(df.schema.fields + [T.StructField(n, T.DoubleType()) for n in names])
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_by, kind="mergesort")

@@ -28,7 +28,7 @@ def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
-        if pd.api.types.is_datetime64tz_dtype(out[c]):
+        if isinstance(out[c].dtype, pd.DatetimeTZDtype):
             out[c] = out[c].dt.tz_convert("UTC").dt.tz_localize(None)
         if out[c].dtype == object and len(out[c]) and any(isinstance(v, datetime.date) for v in out[c].head(50)):
             out[c] = pd.to_datetime(out[c])
