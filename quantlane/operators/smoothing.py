@@ -8,11 +8,15 @@ block starting at row ``s``, with ``j`` the position in the block,
     y[s + j] = b^(j+1) * C + a * b^j * sum_{i<=j} b^(-i) * x[s + i]
 
 where ``C = y[s - 1]`` is the block's carry (``x[0]`` for the first block).
-The inner sum is a running window sum inside the block. Each full block's
-last value gives the next carry through ``C' = b^L * C + T``, a short fold
-over one small array per series. ``L`` is chosen so ``b^-L`` stays far from
-overflow. Every step is a built-in expression, so the scan stays in
-whole-stage code generation.
+The inner sum is a running window sum inside the block. The carry of
+block ``k`` is ``C_k = sum_{i>=1} B^(i-1) * T_(k-i)`` with ``B = b^L`` and
+``T_m`` the local value at the end of block ``m``. ``L`` is chosen so that
+``B`` is below ``1e-20`` (terms beyond the first few vanish below double
+precision) while ``b^-L`` stays finite. The needed block ends lie a fixed
+number of rows back (``L``, ``2L``, ...), so the carry is a handful of
+``lag`` terms on block-end rows, carried forward to the next block: the
+whole scan is window expressions over one symbol partitioning, with no
+join and no second pass over the input.
 
 The series are smoothed as ``x - x[0]`` and ``x[0]`` added back, so a
 constant series returns the constant exactly. Inputs must not be null.
@@ -29,8 +33,9 @@ from pyspark.sql import types as T
 
 from quantlane import config
 
-DEFAULT_BLOCK = 256
-_MAX_LOG_SCALE = 600.0
+DEFAULT_BLOCK = 2048
+_MAX_LOG_SCALE = 600.0   # keep b^-j below e^600
+_NEGLIGIBLE_LOG = 46.0   # carry terms below e^-46 (1e-20) relative are dropped
 
 
 def span_to_alpha(span: float) -> float:
@@ -48,11 +53,12 @@ def block_size(alphas, block: int = DEFAULT_BLOCK) -> int:
     return size
 
 
-def _carry_step(decay: float, field: str):
-    """Fold step appending the next block carry ``decay * last + block total``."""
-    def step(acc: Column, block_end: Column) -> Column:
-        return F.concat(acc, F.array(F.lit(decay) * F.element_at(acc, -1) + block_end[field]))
-    return step
+def carry_terms(a: float, block: int) -> int:
+    """How many earlier block ends contribute to a carry above 1e-20 relative."""
+    b = 1.0 - a
+    if b <= 0.0:
+        return 1
+    return max(1, math.ceil(_NEGLIGIBLE_LOG / (block * -math.log(b))))
 
 
 def ewm(df: DataFrame, series: dict[str, tuple[Column, float]], partition_by: str = "symbol",
@@ -60,52 +66,52 @@ def ewm(df: DataFrame, series: dict[str, tuple[Column, float]], partition_by: st
     """Add one exponentially smoothed column per entry of ``series``.
 
     ``series`` maps an output name to ``(input column, rate a)`` with ``a`` in
-    ``(0, 1]``. All series share one numbering and one block layout, so the
-    scan costs one extra sort whatever their number.
+    ``(0, 1]``. All series share one numbering and one block layout: the
+    scan adds two sorts of each partition whatever the number of series.
     """
     for name, (_, a) in series.items():
         if not 0.0 < a <= 1.0:
             raise ValueError(f"smoothing rate of {name} must be in (0, 1], got {a}")
     L = block_size([a for _, a in series.values()], block)
     w = Window.partitionBy(partition_by).orderBy(*order_by)
-    wb = Window.partitionBy(partition_by, "_blk").orderBy("_rn").rowsBetween(Window.unboundedPreceding, 0)
+    # Blocks follow the series order, so ordering by (block, order) is the
+    # same order; every later window shares one sort on it.
+    wk = Window.partitionBy(partition_by).orderBy("_blk", *order_by)
+    wb = Window.partitionBy(partition_by, "_blk").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    before = wk.rowsBetween(Window.unboundedPreceding, -1)
 
     out = df.withColumn("_rn", F.row_number().over(w) - 1)
-    out = out.withColumn("_blk", F.floor(F.col("_rn") / L)).withColumn("_j", F.col("_rn") % L)
+    out = out.withColumn("_blk", F.floor(F.col("_rn") / L)).withColumn("_j", (F.col("_rn") % L).cast("int"))
     recursive = {}
     for name, (x, a) in series.items():
         if a == 1.0:
             out = out.withColumn(name, x)
             continue
-        b = 1.0 - a
         out = out.withColumn(f"_x0_{name}", F.first(x).over(w)).withColumn(f"_d_{name}", x - F.col(f"_x0_{name}"))
-        recursive[name] = b
+        recursive[name] = a
     if not recursive:
         return out.drop("_rn", "_blk", "_j")
 
     j = F.col("_j")
-    for name, b in recursive.items():
-        a = 1.0 - b
+    at_end = j == L - 1
+    for name, a in recursive.items():
+        b = 1.0 - a
         scaled = F.col(f"_d_{name}") * F.pow(F.lit(b), -j)
         out = out.withColumn(f"_p_{name}", F.lit(a) * F.pow(F.lit(b), j) * F.sum(scaled).over(wb))
-
-    # Carries: fold the last local value of every full block.
-    ends = out.where(F.col("_j") == L - 1).groupBy(partition_by).agg(
-        F.sort_array(F.collect_list(F.struct("_blk", *[F.col(f"_p_{n}").alias(n) for n in recursive]))).alias("_ends")
-    )
-    carries = []
-    for name, b in recursive.items():
-        bl = b ** L
-        fold = F.aggregate(F.col("_ends"), F.array(F.lit(0.0)), _carry_step(bl, name))
-        carries.append(fold.alias(f"_c_{name}"))
-    ends = ends.select(partition_by, *carries)
-
-    out = out.join(ends, partition_by, "left")
-    for name, b in recursive.items():
-        carry = F.coalesce(F.element_at(F.col(f"_c_{name}"), (F.col("_blk") + 1).cast("int")), F.lit(0.0))
+    for name, a in recursive.items():
+        b = 1.0 - a
+        decay = b ** L
+        p = F.col(f"_p_{name}")
+        nxt = p
+        for i in range(1, carry_terms(a, L)):
+            nxt = nxt + F.lit(decay ** i) * F.coalesce(F.lag(p, i * L).over(wk), F.lit(0.0))
+        out = out.withColumn(f"_n_{name}", F.when(at_end, nxt))
+    for name, a in recursive.items():
+        b = 1.0 - a
+        carry = F.coalesce(F.last(F.col(f"_n_{name}"), ignorenulls=True).over(before), F.lit(0.0))
         value = F.col(f"_x0_{name}") + F.pow(F.lit(b), j + 1) * carry + F.col(f"_p_{name}")
         out = out.withColumn(name, value)
-    helpers = ["_rn", "_blk", "_j"] + [f"_{k}_{n}" for n in recursive for k in ("x0", "d", "p", "c")]
+    helpers = ["_rn", "_blk", "_j"] + [f"_{k}_{n}" for n in recursive for k in ("x0", "d", "p", "n")]
     return out.drop(*helpers)
 
 

@@ -18,7 +18,6 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quantlane import config
 from quantlane.functions.numeric import is_finite
@@ -41,27 +40,29 @@ def with_vix(bars: DataFrame, index: DataFrame) -> DataFrame:
     return asof_backward(bars, index, ["vix_close"])
 
 
-def compute_indicators(bars_with_vix: DataFrame, fast_span: float = config.EMA_FAST_SPAN,
+def compute_indicators(bars: DataFrame, index: DataFrame, fast_span: float = config.EMA_FAST_SPAN,
                        slow_span: float = config.EMA_SLOW_SPAN) -> DataFrame:
     """Every indicator and the label on all bars, before cleaning.
 
-    Input: clean bars with ``session_date`` and ``vix_close``.
+    Input: clean bars with ``session_date``, and the index series. The
+    smoothing scan runs first, straight after the symbol shuffle: its carry
+    step reads the scan's input a second time, and that input is then only
+    the clean bars, not the as-of join and the other windows.
     """
-    df = bars_with_vix
+    df = ind.with_true_range(bars, ORDER)
+    df = with_smoothed_indicators(df, order_by=ORDER, fast_span=fast_span, slow_span=slow_span)
+    df = ind.with_trend_alignment(df)
+    df = with_vix(df, index)
     df = ind.with_log_return(df, ORDER)
     df = ind.with_vol_index_features(df, ORDER)
-    df = ind.with_true_range(df, ORDER)
-    df = with_smoothed_indicators(df, order_by=ORDER, fast_span=fast_span, slow_span=slow_span)
     df = ind.with_rolling_stats(df, order_by=ORDER)
     df = ind.with_squeeze_factor(df)
     df = ind.with_obv(df, ORDER)
     df = ind.with_obv_slope(df, order_by=ORDER)
     df = ind.with_session_vwap(df)
     df = ind.with_dist_to_vwap(df)
-    df = ind.with_trend_alignment(df)
     df = ind.with_forward_return(df, order_by=ORDER)
-    df = ind.with_direction_label(df)
-    return df
+    return ind.with_direction_label(df)
 
 
 def keep_finite(df: DataFrame, columns) -> DataFrame:
@@ -78,7 +79,7 @@ def keep_finite(df: DataFrame, columns) -> DataFrame:
 
 def build_features(bars: DataFrame, index: DataFrame, columns=FEATURE_TABLE_COLUMNS) -> DataFrame:
     """The cleaned feature table, one row per kept ``(symbol, ts)``."""
-    full = compute_indicators(with_vix(bars, index)).select(*columns)
+    full = compute_indicators(bars, index).select(*columns)
     return keep_finite(full, columns)
 
 
@@ -164,8 +165,3 @@ def realized_volatility(features: DataFrame, window: int = config.VOL_WINDOW,
         (F.stddev_samp("log_return") * F.lit(math.sqrt(annualisation))).alias("sigma"),
     )
 
-
-FEATURE_SCHEMA_TYPES = {
-    "trend_alignment": T.IntegerType(),
-    "target": T.IntegerType(),
-}
