@@ -12,19 +12,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def _epoch() -> Column:
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+
+
 def to_exchange_time(ts: Column | str, zone: str = config.EXCHANGE_ZONE) -> Column:
     """Wall-clock time of an instant in `zone`, as TIMESTAMP_NTZ.
 
-    Casting an instant to NTZ yields its wall clock in the session zone;
-    converting that from the session zone to `zone` gives the exchange wall
-    clock whatever the session zone is.
+    ``from_utc_timestamp`` shifts the instant's microseconds by the zone's
+    offset at that instant (one offset lookup, independent of the session
+    zone); adding those microseconds to the NTZ epoch reads them as a wall
+    clock. No step passes through the session zone, so daylight-saving folds
+    there cannot shift the result.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts).cast("timestamp_ntz"))
+    shifted = F.unix_micros(F.from_utc_timestamp(_col(ts), zone))
+    return F.timestamp_add("MICROSECOND", shifted, _epoch())
 
 
 def to_instant(local: Column | str, zone: str = config.EXCHANGE_ZONE) -> Column:
     """Instant of an exchange wall-clock NTZ time (inverse of `to_exchange_time`)."""
-    return F.convert_timezone(F.lit(zone), F.current_timezone(), _col(local)).cast("timestamp")
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), _col(local))
+    return F.to_utc_timestamp(F.timestamp_micros(micros), zone)
 
 
 def floor_time(local: Column | str, minutes: int) -> Column:

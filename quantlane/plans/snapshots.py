@@ -44,6 +44,9 @@ def tick_bars(ticks: DataFrame, market_hours_only: bool) -> DataFrame:
     bars = bars_resample(ticks)
     if market_hours_only:
         bars = bars.where(within_hours(F.col("ts")))
+    from quantlane.session import cpu_partitions
+
+    bars = bars.repartition(cpu_partitions(bars.sparkSession), "symbol")
     return bars.withColumn("session_date", F.col("ts").cast("date"))
 
 

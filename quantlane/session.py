@@ -65,3 +65,13 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input folder, under the shared folder."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "quantlane", job, tag)
+
+
+def cpu_partitions(spark: SparkSession, per_core: int = 4) -> int:
+    """Partition count for CPU-bound per-symbol stages: a few tasks per core.
+
+    Window and model stages do much work per row on little data, so
+    size-based coalescing would leave most cores idle. An explicit count
+    is kept as given by adaptive execution.
+    """
+    return per_core * spark.sparkContext.defaultParallelism

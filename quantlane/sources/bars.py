@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from quantlane import config
 from quantlane.functions.numeric import finite_or_null
+from quantlane.session import cpu_partitions
 from quantlane.functions.timeutil import floor_time, ntz_literal, time_literal, time_of_day, to_exchange_time, to_instant
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
@@ -86,12 +87,13 @@ def _latest_by_fetch(rows: DataFrame, columns, count_rows: bool = False) -> Data
 def latest_fetch(raw: DataFrame, cluster_by_symbol: bool = False) -> DataFrame:
     """One row per ``(symbol, ts)``: the values of its latest fetch.
 
-    With ``cluster_by_symbol`` the rows are first hash-partitioned by symbol,
+    With ``cluster_by_symbol`` the rows are first hash-partitioned by symbol
+    (a few partitions per core, see :func:`quantlane.session.cpu_partitions`),
     so per-symbol windows that follow reuse that partitioning instead of
     shuffling a second time.
     """
     if cluster_by_symbol:
-        raw = raw.repartition("symbol")
+        raw = raw.repartition(cpu_partitions(raw.sparkSession), "symbol")
     return _latest_by_fetch(raw, (*PRICE_COLUMNS, "volume"))
 
 

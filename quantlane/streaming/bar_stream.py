@@ -21,7 +21,7 @@ from quantlane.plans import features as feat
 from quantlane.plans.universe import evaluate_universe, materialise, publish_payload
 from quantlane.plans.universe import symbol_status as status_of
 from quantlane.schemas import RAW_BARS
-from quantlane.session import ensure_checkpoint_dir, job_dir
+from quantlane.session import cpu_partitions, ensure_checkpoint_dir, job_dir
 from quantlane.sources import bars as bar_source
 from quantlane.sources.tables import read_table, table_path
 from quantlane.sources.vol_index import vol_index_scan
@@ -68,7 +68,8 @@ def start_feature_refresh(spark: SparkSession, source_dir: str, index: DataFrame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bar_source.upsert_store(spark, batch, store)
-        clean = bar_source.store_clean_bars(bar_source.read_store(spark, store)).repartition("symbol")
+        clean = bar_source.store_clean_bars(bar_source.read_store(spark, store))
+        clean = clean.repartition(cpu_partitions(spark), "symbol")
         write_version(feat.build_features(clean, index).select(*FEATURE_STREAM_COLUMNS), out, batch_id)
 
     return run(bars_source(spark, source_dir), handle, os.path.join(work_dir, "checkpoint_features"),
@@ -98,7 +99,8 @@ def start_signal_refresh(spark: SparkSession, source_dir: str, index: DataFrame,
         start = as_of - timedelta(days=config.LOOKBACK_DAYS)
         lookback = clean.where(F.col("ts") > F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
         run_dir = os.path.join(work_dir, "runs", f"batch={batch_id}")
-        universe = evaluate_universe(spark, lookback.repartition("symbol"), index, instruments, run_dir)
+        lookback = lookback.repartition(cpu_partitions(spark), "symbol")
+        universe = evaluate_universe(spark, lookback, index, instruments, run_dir)
         universe = materialise(spark, universe, os.path.join(run_dir, "universe"))
         status_of(universe).write.mode("overwrite").parquet(os.path.join(run_dir, "symbol_status"))
         write_version(publish_payload(universe, as_of), out, batch_id)
