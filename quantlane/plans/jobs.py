@@ -466,13 +466,14 @@ def _universe(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int
     from quantlane.session import job_dir
 
     raw = raw_bars(spark, data_dir)
+    all_clean = bar_source.clean_bars(raw)
     if as_of is None:
-        as_of = bar_source.latest_clean_ts(bar_source.clean_bars(raw))
+        as_of = bar_source.latest_clean_ts(all_clean)
     lookback = bar_source.clean_bars(bar_source.scan_window(raw, as_of, lookback_days), cluster_by_symbol=True)
     lookback = lookback.where(F.col("ts") > feat_start(as_of, lookback_days))
     work = os.path.join(job_dir(spark, "signal_job", data_dir), as_of.strftime("%Y%m%dT%H%M%S"))
     universe = evaluate_universe(spark, lookback, index_series(spark, data_dir),
-                                 read_table(spark, data_dir, "instruments"), work)
+                                 read_table(spark, data_dir, "instruments"), work, all_bars=all_clean)
     return universe, as_of, work
 
 

@@ -100,7 +100,7 @@ def start_signal_refresh(spark: SparkSession, source_dir: str, index: DataFrame,
         lookback = clean.where(F.col("ts") > F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
         run_dir = os.path.join(work_dir, "runs", f"batch={batch_id}")
         lookback = lookback.repartition(cpu_partitions(spark), "symbol")
-        universe = evaluate_universe(spark, lookback, index, instruments, run_dir)
+        universe = evaluate_universe(spark, lookback, index, instruments, run_dir, all_bars=clean)
         universe = materialise(spark, universe, os.path.join(run_dir, "universe"))
         status_of(universe).write.mode("overwrite").parquet(os.path.join(run_dir, "symbol_status"))
         write_version(publish_payload(universe, as_of), out, batch_id)
