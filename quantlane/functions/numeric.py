@@ -72,6 +72,15 @@ def _horner(coefficients, x: Column) -> Column:
     return acc
 
 
+def plain_norm_cdf(x: Column) -> Column:
+    """The normal CDF written out in full; ``x`` should be a column or lambda variable.
+
+    The argument appears about twenty times in the expression, so pass a
+    bound value, not a formula; :func:`norm_cdf` binds it for you.
+    """
+    return _norm_cdf(x)
+
+
 def _norm_cdf(x: Column) -> Column:
     ax = F.abs(x)
     e = F.exp(-ax * ax / 2.0)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantlane import config
-from quantlane.functions.numeric import let_fields, norm_cdf
+from quantlane.functions.numeric import let_fields, plain_norm_cdf
 
 
 def _col(c: Column | str) -> Column:
@@ -35,7 +35,7 @@ def strike_step(spot: Column | str, fixed_step: Column | str | None = None) -> C
 def atm_strike(spot: Column | str, step: Column | str) -> Column:
     """Nearest multiple of the step, the quotient rounded half to even, as a whole number."""
     st = _col(step)
-    return (F.rint(_col(spot) / st) * st).cast("long")
+    return (F.rint(F.try_divide(_col(spot), st)) * st).cast("long")
 
 
 def option_type(direction: Column | str) -> Column:
@@ -61,12 +61,15 @@ def premium(spot, strike, t, r, sigma, is_call, floor: float = config.PRICE_FLOO
 def _premium(S, K, t, r, v, call, floor):
     intrinsic = F.when(call, F.greatest(F.lit(0.0), S - K)).otherwise(F.greatest(F.lit(0.0), K - S))
     sq = v * F.sqrt(t)
-    d1 = (F.log(S / K) + (r + v * v / 2.0) * t) / sq
-    d2 = d1 - sq
     disc = K * F.exp(-r * t)
-    call_value = S * norm_cdf(d1) - disc * norm_cdf(d2)
-    put_value = disc * norm_cdf(-d2) - S * norm_cdf(-d1)
-    value = F.when(call, call_value).otherwise(put_value)
+
+    def black_scholes(d1: Column, d2: Column) -> Column:
+        call_value = S * plain_norm_cdf(d1) - disc * plain_norm_cdf(d2)
+        put_value = disc * plain_norm_cdf(-d2) - S * plain_norm_cdf(-d1)
+        return F.when(call, call_value).otherwise(put_value)
+
+    d1 = (F.log(S / K) + (r + v * v / 2.0) * t) / sq
+    value = let_fields(lambda d1, d2: black_scholes(d1, d2), d1=d1, d2=d1 - sq)
     return (
         F.when(S.isNull() | v.isNull(), F.lit(None).cast("double"))
         .when((v <= 0) | (t <= 0), intrinsic)
