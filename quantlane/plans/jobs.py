@@ -529,3 +529,10 @@ def tick_vwap_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     from quantlane.plans.snapshots import tick_vwap_snapshot as _snapshot
 
     return _snapshot(read_table(spark, data_dir, "ticks"), index_series(spark, data_dir))
+
+
+def gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """run_id, n_scores, n_signal, n_noise_band, n_trend_veto, n_no_plan, n_error, mean_confidence."""
+    from quantlane.plans.signals import gate_summary as _summary
+
+    return _summary(_evaluated(spark, data_dir))

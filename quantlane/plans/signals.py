@@ -171,3 +171,22 @@ def signal_board(scan_rows: DataFrame, instruments: DataFrame) -> DataFrame:
         "direction", "confidence", "contract", "required_lots", "required_qty", "capital_required",
         "total_taxes_fees", "net_profit", "option_entry", "option_target", "option_stop",
     )
+
+
+GATE_STATUSES = ("signal", "noise_band", "trend_veto", "no_plan", "error")
+
+
+def gate_summary(evaluated: DataFrame) -> DataFrame:
+    """Per refresh run: how many scores stop at each gate, and the mean published confidence.
+
+    One pass grouped by run: each status is a conditional count, so no
+    pivot values need to be discovered first.
+    """
+    status = F.col("status")
+    signal = status == "signal"
+    counts = [F.count(F.when(status == s, F.lit(1))).cast("long").alias(f"n_{s}") for s in GATE_STATUSES]
+    return evaluated.groupBy("run_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_scores"),
+        *counts,
+        F.avg(F.when(signal, F.round(F.col("confidence") * 100.0, 1))).alias("mean_confidence"),
+    )

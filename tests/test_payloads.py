@@ -70,3 +70,17 @@ def test_broken_and_loose_documents(spark):
     board = {r.payload_id: r for r in signal_board(signals_json_scan(runs), _instruments(spark)).collect()}
     assert board[2].state == "signal" and board[2].is_index is True
     assert board[3].state == "gated" and board[3].is_index is None
+
+
+def test_gate_summary_counts_every_score_once(spark):
+    from quantlane.plans.signals import gate_status_table, gate_summary
+
+    evaluated = evaluate_scores(_scores(spark), _instruments(spark))
+    summary = {r.run_id: r for r in gate_summary(evaluated).collect()}
+    status = gate_status_table(evaluated).toPandas()
+    for run_id, rows in status.groupby("run_id"):
+        r = summary[run_id]
+        assert r.n_scores == len(rows)
+        assert r.n_signal + r.n_noise_band + r.n_trend_veto + r.n_no_plan + r.n_error == len(rows)
+        assert r.n_signal == (rows.status == "signal").sum()
+        assert r.n_noise_band == (rows.status == "noise_band").sum()
