@@ -3,19 +3,29 @@
 Each function takes a session and the folder holding the Parquet tables
 (``bars``, ``vol_index_bars``, ``ticks``, ``instruments``, ``option_specs``,
 ``trade_requests``, ``direction_scores``, ``signal_runs``) and returns a
-DataFrame with the columns described in its docstring.
+DataFrame with the columns described in its docstring. Jobs that store
+tables write under the shared folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import os
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantlane import session
+from quantlane.functions.timeutil import ntz_literal
+from quantlane.operators import gates, options, resample
 from quantlane.operators import indicators as ind
 from quantlane.operators.smoothing import ewm, with_smoothed_indicators
 from quantlane.plans import features as feat
+from quantlane.plans import models, signals, snapshots
+from quantlane.plans import universe as universe_plan
 from quantlane.plans.snapshots import vwap_distance_snapshot as _vwap_snapshot
 from quantlane.sources import bars as bar_source
+from quantlane.sources import instruments, signal_payloads, ticks
 from quantlane.sources.tables import read_table
 from quantlane.sources.vol_index import vol_index_scan as _index_scan
 
@@ -172,10 +182,8 @@ def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The store lives under the shared folder (``spark.checkpoint.dir``), keyed
     by input folder; rerunning over the same input leaves it unchanged.
     """
-    from quantlane.session import ensure_checkpoint_dir, job_dir
-
-    ensure_checkpoint_dir(spark)
-    store = job_dir(spark, "bar_store", data_dir)
+    session.ensure_checkpoint_dir(spark)
+    store = session.job_dir(spark, "bar_store", data_dir)
     bar_source.upsert_store(spark, raw_bars(spark, data_dir), store)
     return bar_source.store_clean_bars(bar_source.read_store(spark, store))
 
@@ -192,33 +200,25 @@ def bars_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_hours_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade prints made between 09:15 and 15:30 exchange time, unchanged."""
-    from quantlane.sources.ticks import market_hours_filter as _filter
-
-    return _filter(read_table(spark, data_dir, "ticks"))
+    return ticks.market_hours_filter(read_table(spark, data_dir, "ticks"))
 
 
 def bars_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute OHLCV bars (with print counts) from trade prints."""
-    from quantlane.operators.resample import bars_resample as _resample
-
-    return _resample(read_table(spark, data_dir, "ticks"))
+    return resample.bars_resample(read_table(spark, data_dir, "ticks"))
 
 
 def instrument_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """symbol, display_name, lot_size, strike_step, universe_pos for every traded symbol."""
-    from quantlane.sources.instruments import instrument_lookup as _lookup
-
     symbols = clean_bars(spark, data_dir).select("symbol").distinct()
-    return _lookup(symbols, read_table(spark, data_dir, "instruments")).select(
+    return instruments.instrument_lookup(symbols, read_table(spark, data_dir, "instruments")).select(
         "symbol", "display_name", "lot_size", "strike_step", "universe_pos"
     )
 
 
 def available_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """symbol, n_bars, available."""
-    from quantlane.sources.instruments import available_symbols as _available
-
-    return _available(clean_bars(spark, data_dir), index_series(spark, data_dir),
+    return instruments.available_symbols(clean_bars(spark, data_dir), index_series(spark, data_dir),
                       read_table(spark, data_dir, "instruments"))
 
 
@@ -226,30 +226,22 @@ def available_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """spec_id, is_call, premium for every option spec."""
-    from quantlane.operators.options import price_options as _price
-
-    return _price(read_table(spark, data_dir, "option_specs"))
+    return options.price_options(read_table(spark, data_dir, "option_specs"))
 
 
 def transaction_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per complete trade request: turnover, the six charges, gross and net profit."""
-    from quantlane.operators.options import transaction_costs as _costs
-
-    return _costs(read_table(spark, data_dir, "trade_requests"))
+    return options.transaction_costs(read_table(spark, data_dir, "trade_requests"))
 
 
 def size_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """request_id, has_plan and the plan for the smallest lot count reaching the target."""
-    from quantlane.operators.options import size_positions as _size
-
-    return _size(read_table(spark, data_dir, "trade_requests"))
+    return options.size_positions(read_table(spark, data_dir, "trade_requests"))
 
 
 def exit_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """request_id, option_entry, option_target, option_stop."""
-    from quantlane.operators.options import exit_levels as _levels
-
-    return _levels(read_table(spark, data_dir, "trade_requests"))
+    return options.exit_levels(read_table(spark, data_dir, "trade_requests"))
 
 
 # --- gates and signals from outside scores ----------------------------------
@@ -259,59 +251,42 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
-    from quantlane.plans.signals import evaluate_scores
-
-    return evaluate_scores(_scores(spark, data_dir), read_table(spark, data_dir, "instruments"))
+    return signals.evaluate_scores(_scores(spark, data_dir), read_table(spark, data_dir, "instruments"))
 
 
 def noise_band_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """score_id, run_id, symbol, prob_up outside the 46-54% band."""
-    from quantlane.operators.gates import noise_band_filter as _nb
-
-    return _nb(_scores(spark, data_dir))
+    return gates.noise_band_filter(_scores(spark, data_dir))
 
 
 def direction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """score_id, direction, confidence for scores outside the noise band."""
-    from quantlane.operators.gates import direction_confidence as _dc
-    from quantlane.operators.gates import noise_band_filter as _nb
-
-    return _dc(_nb(_scores(spark, data_dir)))
+    return gates.direction_confidence(gates.noise_band_filter(_scores(spark, data_dir)))
 
 
 def trend_veto(spark: SparkSession, data_dir: str) -> DataFrame:
     """score_id, run_id, symbol, direction, confidence, trend_alignment of scores the trend allows."""
-    from quantlane.operators.gates import trend_veto as _veto
-
-    return _veto(_scores(spark, data_dir))
+    return gates.trend_veto(_scores(spark, data_dir))
 
 
 def select_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """score_id, symbol, direction, strike_step, strike, option_type, lot_size."""
-    from quantlane.plans.signals import select_contracts as _select
-
-    return _select(_evaluated(spark, data_dir))
+    return signals.select_contracts(_evaluated(spark, data_dir))
 
 
 def signal_gate_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """score_id, run_id, symbol, status."""
-    from quantlane.plans.signals import gate_status_table
-
-    return gate_status_table(_evaluated(spark, data_dir))
+    return signals.gate_status_table(_evaluated(spark, data_dir))
 
 
 def signal_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published signal records of the scores that pass every gate."""
-    from quantlane.plans.signals import signal_records
-
-    return signal_records(_evaluated(spark, data_dir))
+    return signals.signal_records(_evaluated(spark, data_dir))
 
 
 def rank_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """run_id, score_id, rank."""
-    from quantlane.plans.signals import rank_signals as _rank
-
-    return _rank(_evaluated(spark, data_dir))
+    return signals.rank_signals(_evaluated(spark, data_dir))
 
 
 def signals_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,17 +295,12 @@ def signals_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Outputs go under the shared folder, partitioned by run date; a rerun
     replaces the rows of the dates it covers.
     """
-    import os
-
-    from quantlane.plans.signals import flat_signals, gate_status_table, ranked_signals
-    from quantlane.session import job_dir
-
     evaluated = _evaluated(spark, data_dir).withColumn("run_date", F.to_date(F.col("run_ts")))
-    out = job_dir(spark, "signals_from_scores", data_dir)
-    flat = flat_signals(ranked_signals(evaluated).withColumn("run_date", F.to_date(F.col("run_ts"))), ["run_date"])
+    out = session.job_dir(spark, "signals_from_scores", data_dir)
+    flat = signals.flat_signals(signals.ranked_signals(evaluated).withColumn("run_date", F.to_date(F.col("run_ts"))), ["run_date"])
     (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(os.path.join(out, "signals")))
-    status = gate_status_table(evaluated, ["run_date"])
+    status = signals.gate_status_table(evaluated, ["run_date"])
     (status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(os.path.join(out, "status")))
     return spark.read.parquet(os.path.join(out, "signals")).drop("run_date")
@@ -338,44 +308,29 @@ def signals_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signals_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """run_id, timestamp_ist, n_signals, payload; writes one document per run and JSON lines."""
-    import os
-
-    from quantlane.plans.signals import ranked_signals, run_payloads
-    from quantlane.session import job_dir
-    from quantlane.sources.signal_payloads import write_json_lines, write_run_documents
-
     scores = _scores(spark, data_dir)
-    payloads = run_payloads(scores, ranked_signals(_evaluated(spark, data_dir)))
-    out = job_dir(spark, "signals_json_sink", data_dir)
-    write_run_documents(payloads, os.path.join(out, "documents"))
-    write_json_lines(payloads, os.path.join(out, "payloads"))
+    payloads = signals.run_payloads(scores, signals.ranked_signals(_evaluated(spark, data_dir)))
+    out = session.job_dir(spark, "signals_json_sink", data_dir)
+    signal_payloads.write_run_documents(payloads, os.path.join(out, "documents"))
+    signal_payloads.write_json_lines(payloads, os.path.join(out, "payloads"))
     return payloads.drop("run_date")
 
 
 def signals_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per saved signal (or one empty row per signal-less document)."""
-    from quantlane.sources.signal_payloads import signals_json_scan as _scan
-
-    return _scan(read_table(spark, data_dir, "signal_runs"))
+    return signal_payloads.signals_json_scan(read_table(spark, data_dir, "signal_runs"))
 
 
 def signal_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard rows of the saved payloads."""
-    from quantlane.plans.signals import signal_board as _board
-    from quantlane.sources.signal_payloads import signals_json_scan as _scan
-
-    return _board(_scan(read_table(spark, data_dir, "signal_runs")), read_table(spark, data_dir, "instruments"))
+    return signals.signal_board(signal_payloads.signals_json_scan(read_table(spark, data_dir, "signal_runs")), read_table(spark, data_dir, "instruments"))
 
 
 # --- feature table and its views ---------------------------------------------
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned feature table over all clean bars, also written keyed by symbol and ts."""
-    import os
-
-    from quantlane.session import job_dir
-
-    out = os.path.join(job_dir(spark, "features", data_dir), "features")
+    out = os.path.join(session.job_dir(spark, "features", data_dir), "features")
     table = features(spark, data_dir)
     table.write.mode("overwrite").partitionBy("symbol").parquet(out)
     return spark.read.parquet(out).select(*feat.FEATURE_TABLE_COLUMNS)
@@ -419,40 +374,25 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- models ------------------------------------------------------------------
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    import os
-
-    from quantlane.plans import models
-    from quantlane.plans.universe import materialise
-    from quantlane.session import job_dir
 
-    path = os.path.join(job_dir(spark, "model_inputs", data_dir), "split")
-    return materialise(spark, models.split_matrix(features(spark, data_dir)), path)
+    path = os.path.join(session.job_dir(spark, "model_inputs", data_dir), "split")
+    return universe_plan.materialise(spark, models.split_matrix(features(spark, data_dir)), path)
 
 
 def fit_direction_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """symbol, n_train, base_score, trees: one boosted model per eligible symbol, stored as a table."""
-    import os
-
-    from quantlane.plans import models
-    from quantlane.plans.universe import materialise
-    from quantlane.session import job_dir
-
-    path = os.path.join(job_dir(spark, "direction_models", data_dir), "models")
-    return materialise(spark, models.fit_direction_models(_split_rows(spark, data_dir)), path)
+    path = os.path.join(session.job_dir(spark, "direction_models", data_dir), "models")
+    return universe_plan.materialise(spark, models.fit_direction_models(_split_rows(spark, data_dir)), path)
 
 
 def score_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """symbol, ts, prob_up for each eligible symbol's latest feature row."""
-    from quantlane.plans import models
-
     split = _split_rows(spark, data_dir)
     return models.score_direction(split, models.fit_direction_models(split))
 
 
 def direction_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """symbol, n_train, n_test, accuracy, log_loss on held-out rows."""
-    from quantlane.plans import models
-
     split = _split_rows(spark, data_dir)
     return models.direction_model_eval(split, models.fit_direction_models(split))
 
@@ -460,56 +400,39 @@ def direction_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the batch signal job ----------------------------------------------------
 
 def _universe(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = 60):
-    import os
-
-    from quantlane.plans.universe import evaluate_universe
-    from quantlane.session import job_dir
-
     raw = raw_bars(spark, data_dir)
     all_clean = bar_source.clean_bars(raw)
     if as_of is None:
         as_of = bar_source.latest_clean_ts(all_clean)
     lookback = bar_source.clean_bars(bar_source.scan_window(raw, as_of, lookback_days), cluster_by_symbol=True)
-    lookback = lookback.where(F.col("ts") > feat_start(as_of, lookback_days))
-    work = os.path.join(job_dir(spark, "signal_job", data_dir), as_of.strftime("%Y%m%dT%H%M%S"))
-    universe = evaluate_universe(spark, lookback, index_series(spark, data_dir),
-                                 read_table(spark, data_dir, "instruments"), work, all_bars=all_clean)
+    lookback = lookback.where(F.col("ts") > lookback_start(as_of, lookback_days))
+    work = os.path.join(session.job_dir(spark, "signal_job", data_dir), as_of.strftime("%Y%m%dT%H%M%S"))
+    universe = universe_plan.evaluate_universe(spark, lookback, index_series(spark, data_dir),
+                                               read_table(spark, data_dir, "instruments"), work, all_bars=all_clean)
     return universe, as_of, work
 
 
-def feat_start(as_of, lookback_days: int):
-    from datetime import timedelta
-
-    from quantlane.functions.timeutil import ntz_literal
-
+def lookback_start(as_of, lookback_days: int):
+    """The exclusive start of a lookback ending at ``as_of``, as a wall-clock literal."""
     return ntz_literal(as_of - timedelta(days=lookback_days))
 
 
 def symbol_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """symbol, status for every symbol in instruments or in clean bars."""
-    from quantlane.plans.universe import symbol_status as _status
-
-    return _status(_universe(spark, data_dir)[0])
+    return universe_plan.symbol_status(_universe(spark, data_dir)[0])
 
 
 def generate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One priced, sized signal row per symbol whose status is 'signal'."""
-    from quantlane.plans.universe import generate_signals as _generate
-
-    return _generate(_universe(spark, data_dir)[0])
+    return universe_plan.generate_signals(_universe(spark, data_dir)[0])
 
 
 def publish_signals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """timestamp_ist, n_signals, payload; writes the payload document and the status table."""
-    import os
-
-    from quantlane.plans.universe import materialise, publish_payload
-    from quantlane.plans.universe import symbol_status as _status
-
     universe, as_of, work = _universe(spark, data_dir, as_of)
-    universe = materialise(spark, universe, os.path.join(work, "universe"))
-    _status(universe).write.mode("overwrite").parquet(os.path.join(work, "symbol_status"))
-    payload = publish_payload(universe, as_of)
+    universe = universe_plan.materialise(spark, universe, os.path.join(work, "universe"))
+    universe_plan.symbol_status(universe).write.mode("overwrite").parquet(os.path.join(work, "symbol_status"))
+    payload = universe_plan.publish_payload(universe, as_of)
     out = os.path.join(os.path.dirname(work), "payload")
     payload.select("payload").coalesce(1).write.mode("overwrite").text(out)
     return payload
@@ -519,20 +442,14 @@ def publish_signals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 def tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table of market-hours bars resampled from trade prints."""
-    from quantlane.plans.snapshots import tick_features as _tick_features
-
-    return _tick_features(read_table(spark, data_dir, "ticks"), index_series(spark, data_dir))
+    return snapshots.tick_features(read_table(spark, data_dir, "ticks"), index_series(spark, data_dir))
 
 
 def tick_vwap_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per traded symbol, latest usable tick-built close vs. session VWAP, with the index value."""
-    from quantlane.plans.snapshots import tick_vwap_snapshot as _snapshot
-
-    return _snapshot(read_table(spark, data_dir, "ticks"), index_series(spark, data_dir))
+    return snapshots.tick_vwap_snapshot(read_table(spark, data_dir, "ticks"), index_series(spark, data_dir))
 
 
 def gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """run_id, n_scores, n_signal, n_noise_band, n_trend_veto, n_no_plan, n_error, mean_confidence."""
-    from quantlane.plans.signals import gate_summary as _summary
-
-    return _summary(_evaluated(spark, data_dir))
+    return signals.gate_summary(_evaluated(spark, data_dir))
