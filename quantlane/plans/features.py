@@ -77,10 +77,28 @@ def keep_finite(df: DataFrame, columns) -> DataFrame:
     return df.where(cond)
 
 
-def build_features(bars: DataFrame, index: DataFrame, columns=FEATURE_TABLE_COLUMNS) -> DataFrame:
-    """The cleaned feature table, one row per kept ``(symbol, ts)``."""
+LABEL_COLUMNS = ("forward_return", "target")
+
+
+def build_features(bars: DataFrame, index: DataFrame, columns=FEATURE_TABLE_COLUMNS,
+                   require_label: bool = True) -> DataFrame:
+    """The cleaned feature table, one row per kept ``(symbol, ts)``.
+
+    With ``require_label=False`` a row may lack its forward return and label
+    (the last bars of a series): such rows can be scored but never trained on.
+    """
     full = compute_indicators(bars, index).select(*columns)
-    return keep_finite(full, columns)
+    if require_label:
+        return keep_finite(full, columns)
+    unlabeled = ~is_finite("forward_return")
+    kept = keep_finite(full, [c for c in columns if c not in LABEL_COLUMNS])
+    return kept.withColumn("forward_return", F.when(~unlabeled, F.col("forward_return"))) \
+               .withColumn("target", F.when(~unlabeled, F.col("target")))
+
+
+def labeled(features: DataFrame) -> DataFrame:
+    """Feature rows that carry a label (all rows of a table built with ``require_label``)."""
+    return features.where(F.col("target").isNotNull())
 
 
 def clean_features_report(bars: DataFrame, features: DataFrame) -> DataFrame:

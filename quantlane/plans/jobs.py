@@ -399,7 +399,8 @@ def direction_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the batch signal job ----------------------------------------------------
 
-def _universe(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = 60):
+def _universe(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = 60,
+              score_unlabeled: bool = False):
     raw = raw_bars(spark, data_dir)
     all_clean = bar_source.clean_bars(raw)
     if as_of is None:
@@ -408,7 +409,8 @@ def _universe(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int
     lookback = lookback.where(F.col("ts") > lookback_start(as_of, lookback_days))
     work = os.path.join(session.job_dir(spark, "signal_job", data_dir), as_of.strftime("%Y%m%dT%H%M%S"))
     universe = universe_plan.evaluate_universe(spark, lookback, index_series(spark, data_dir),
-                                               read_table(spark, data_dir, "instruments"), work, all_bars=all_clean)
+                                               read_table(spark, data_dir, "instruments"), work, all_bars=all_clean,
+                                               score_unlabeled=score_unlabeled)
     return universe, as_of, work
 
 
@@ -427,9 +429,13 @@ def generate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe_plan.generate_signals(_universe(spark, data_dir)[0])
 
 
-def publish_signals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """timestamp_ist, n_signals, payload; writes the payload document and the status table."""
-    universe, as_of, work = _universe(spark, data_dir, as_of)
+def publish_signals(spark: SparkSession, data_dir: str, as_of=None, score_unlabeled: bool = False) -> DataFrame:
+    """timestamp_ist, n_signals, payload; writes the payload document and the status table.
+
+    ``score_unlabeled`` scores each symbol's newest bar instead of its last
+    labeled one (see :func:`quantlane.plans.universe.evaluate_universe`).
+    """
+    universe, as_of, work = _universe(spark, data_dir, as_of, score_unlabeled=score_unlabeled)
     universe = universe_plan.materialise(spark, universe, os.path.join(work, "universe"))
     universe_plan.symbol_status(universe).write.mode("overwrite").parquet(os.path.join(work, "symbol_status"))
     payload = universe_plan.publish_payload(universe, as_of)

@@ -32,7 +32,8 @@ def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def evaluate_universe(spark: SparkSession, bars: DataFrame, index: DataFrame, instruments: DataFrame,
-                      work_path: str, all_bars: DataFrame | None = None) -> DataFrame:
+                      work_path: str, all_bars: DataFrame | None = None,
+                      score_unlabeled: bool = False) -> DataFrame:
     """Every symbol in ``instruments`` or the clean bars, with its status and evaluation.
 
     ``bars`` are the clean bars of the lookback; ``all_bars`` (default
@@ -40,13 +41,20 @@ def evaluate_universe(spark: SparkSession, bars: DataFrame, index: DataFrame, in
     all. A symbol with data but none in the lookback has no feature rows and
     stops as 'single_class'. Columns: symbol, status and the evaluated score
     columns (null where a symbol stopped earlier).
+
+    By default the scored row is the last labeled one, so it is at least
+    three bars old. With ``score_unlabeled`` the newest bars, which have no
+    forward label yet, stay in the table: the model still trains on labeled
+    rows only, but the snapshot, volatility and score use the newest bar.
     """
-    features = materialise(spark, feat.build_features(bars, index), os.path.join(work_path, "features"))
-    split = models.split_matrix(features)
+    table = feat.build_features(bars, index, require_label=not score_unlabeled)
+    features = materialise(spark, table, os.path.join(work_path, "features"))
+    split = models.split_matrix(feat.labeled(features))
     guard = feat.class_guard(split)
     fitted = models.fit_direction_models(split)
     fitted = materialise(spark, fitted, os.path.join(work_path, "models"))
-    scores = models.score_direction(split, fitted)
+    scores = models.score_rows(models.latest_rows(feat.feature_matrix(features)), fitted) \
+        .select("symbol", "ts", "prob_up")
     snapshot = feat.latest_snapshot(features).select("symbol", "spot", "trend_alignment")
     sigma = feat.realized_volatility(features).select("symbol", "sigma")
     scored = scores.join(snapshot, "symbol").join(sigma, "symbol", "left")

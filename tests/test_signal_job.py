@@ -72,3 +72,17 @@ def test_streamed_snapshot_equals_batch_payload(spark, small_dir, scratch):
     batch = jobs.publish_signals(spark, small_dir).first()
     assert (streamed.timestamp_ist, streamed.n_signals, streamed.payload) == \
         (batch.timestamp_ist, batch.n_signals, batch.payload)
+
+
+def test_scoring_unlabeled_bars_uses_the_newest_bar(spark, small_dir, scratch):
+    index = vol_index_scan(read_table(spark, small_dir, "vol_index_bars"))
+    bars = jobs.clean_bars(spark, small_dir)
+    listed = read_table(spark, small_dir, "instruments")
+    default = evaluate_universe(spark, bars, index, listed, os.path.join(scratch, "a"))
+    newest = evaluate_universe(spark, bars, index, listed, os.path.join(scratch, "b"), score_unlabeled=True)
+    last_bar = {r.symbol: r.ts for r in bars.groupBy("symbol").agg(F.max("ts").alias("ts")).collect()}
+    old = {r.symbol: r.ts for r in default.where("prob_up IS NOT NULL").collect()}
+    new = {r.symbol: r.ts for r in newest.where("prob_up IS NOT NULL").collect()}
+    assert old and set(new) == set(old)
+    for symbol, ts in new.items():
+        assert ts == last_bar[symbol] and old[symbol] < ts
