@@ -7,12 +7,15 @@ cut into batches. Each micro-batch:
 
 1. sets late and invalid prints aside, keyed by batch id (a replay rewrites
    the same partition);
-2. merges timely valid prints into a print store partitioned by session
-   date, one row per ``tick_id``;
-3. rebuilds the bars of the dates it touched from the print store and
-   replaces those date partitions of the bar table.
-
-Every step is a keyed overwrite, so restarts and replays neither lose nor
+2. appends to a print store, partitioned by session date, only the timely
+   valid prints whose ``tick_id`` it does not hold yet (an anti-join on the
+   ids of the touched dates), so stored prints are written once, not
+   rewritten at every trigger;
+3. rebuilds from the store the bars of every window the batch touched and
+   replaces those dates' partitions of the (much smaller) bar table.
+
+A replayed batch finds its prints already stored and appends nothing, and
+step 3 depends only on the store, so restarts and replays neither lose nor
 double prints.
 """
 
@@ -68,18 +71,28 @@ def tick_handler(spark: SparkSession, work_dir: str):
         (tagged.where(F.col("set_aside").isNotNull()).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(aside_path))
-        timely = tagged.where(F.col("set_aside").isNull()).select(*PRINT_COLUMNS, "session_date")
+        timely = tagged.where(F.col("set_aside").isNull()).select(*PRINT_COLUMNS, "session_date") \
+                       .dropDuplicates(["tick_id"])
         dates = [r[0] for r in timely.select("session_date").distinct().collect()]
         if not dates:
             return
         stored = _read(spark, prints_path)
-        merged = timely
+        fresh = timely
         if stored is not None:
-            merged = merged.unionByName(stored.where(F.col("session_date").isin(dates)).select(*merged.columns))
-        merged = merged.dropDuplicates(["tick_id"]).checkpoint(eager=True)
-        _overwrite_dates(merged, prints_path)
-        bars = bars_from_prints(merged).withColumn("session_date", F.col("ts").cast("date"))
-        _overwrite_dates(bars, bars_path)
+            known = stored.where(F.col("session_date").isin(dates)).select("tick_id")
+            fresh = timely.join(known, "tick_id", "left_anti")
+        fresh.write.mode("append").partitionBy("session_date").parquet(prints_path)
+
+        touched = timely.select("symbol", "ts").distinct()
+        prints = spark.read.parquet(prints_path).where(F.col("session_date").isin(dates))
+        rebuilt = bars_from_prints(prints.join(touched, ["symbol", "ts"], "left_semi")) \
+            .withColumn("session_date", F.col("ts").cast("date"))
+        previous = _read(spark, bars_path)
+        if previous is not None:
+            kept = previous.where(F.col("session_date").isin(dates)).join(touched, ["symbol", "ts"], "left_anti")
+            rebuilt = rebuilt.unionByName(kept.select(*rebuilt.columns))
+        # The bar rows are read from the partitions they replace: materialise first.
+        _overwrite_dates(rebuilt.checkpoint(eager=True), bars_path)
 
     return handle
 

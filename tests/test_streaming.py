@@ -80,3 +80,10 @@ def test_tick_stream_restart_equals_batch(spark, small_dir, scratch):
     assert_frames_match(streamed.toPandas(), batch.toPandas(), ["symbol", "ts"])
     late = spark.read.parquet(os.path.join(work, "set_aside")).where("set_aside = 'late'").count()
     assert late == prints.where("set_aside = 'late'").count()
+
+    replay = spark.read.schema(read_table(spark, small_dir, "ticks").schema).parquet(os.path.join(source, "*"))
+    tick_stream.tick_handler(spark, work)(replay, 10_000)
+    again = spark.read.parquet(os.path.join(work, "bars")).drop("session_date")
+    assert_frames_match(again.toPandas(), batch.toPandas(), ["symbol", "ts"])
+    stored = spark.read.parquet(os.path.join(work, "prints"))
+    assert stored.count() == stored.select("tick_id").distinct().count()
