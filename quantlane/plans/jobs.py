@@ -459,3 +459,9 @@ def tick_vwap_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """run_id, n_scores, n_signal, n_noise_band, n_trend_veto, n_no_plan, n_error, mean_confidence."""
     return signals.gate_summary(_evaluated(spark, data_dir))
+
+
+def direction_model_eval_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, session_date, n_test, accuracy, log_loss for every held-out session."""
+    split = _split_rows(spark, data_dir)
+    return models.direction_model_eval_by_session(split, models.fit_direction_models(split))
