@@ -465,3 +465,8 @@ def direction_model_eval_by_session(spark: SparkSession, data_dir: str) -> DataF
     """symbol, session_date, n_test, accuracy, log_loss for every held-out session."""
     split = _split_rows(spark, data_dir)
     return models.direction_model_eval_by_session(split, models.fit_direction_models(split))
+
+
+def tick_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, session_date, n_prints, n_late, delay percentiles, late_share of the trade prints."""
+    return ticks.arrival_report(read_table(spark, data_dir, "ticks"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantlane import config
-from quantlane.functions.timeutil import to_exchange_time, within_hours
+from quantlane.functions.timeutil import floor_time, to_exchange_time, to_instant, within_hours
 
 
 def print_reject_reason() -> Column:
@@ -29,3 +29,31 @@ def market_hours_filter(ticks: DataFrame, zone: str = config.EXCHANGE_ZONE,
 def invalid_prints(ticks: DataFrame) -> DataFrame:
     """Prints set aside with the reason they cannot enter a bar."""
     return ticks.withColumn("reject_reason", print_reject_reason()).where(F.col("reject_reason").isNotNull())
+
+
+def arrival_report(ticks: DataFrame, minutes: int = config.BAR_MINUTES,
+                   lateness_minutes: int = config.TICK_LATENESS_MINUTES,
+                   zone: str = config.EXCHANGE_ZONE) -> DataFrame:
+    """Per symbol and session date: prints, late prints, late share and arrival-delay percentiles.
+
+    A print is late when it arrives more than ``lateness_minutes`` after its
+    ``minutes``-wide bar window closes. Repeated tick ids count once. Every
+    aggregate combines partially before the shuffle, so a heavily traded
+    symbol does not gather its prints in one task.
+    """
+    local = to_exchange_time("ts", zone)
+    window_end = floor_time(local, minutes) + F.expr(f"INTERVAL {minutes + lateness_minutes} MINUTES")
+    delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6
+    rows = ticks.dropDuplicates(["tick_id"]).select(
+        "symbol",
+        local.cast("date").alias("session_date"),
+        (F.col("received_at") > to_instant(window_end, zone)).alias("late"),
+        delay.alias("delay_s"),
+    )
+    return rows.groupBy("symbol", "session_date").agg(
+        F.count(F.lit(1)).cast("long").alias("n_prints"),
+        F.count(F.when(F.col("late"), F.lit(1))).cast("long").alias("n_late"),
+        F.percentile_approx("delay_s", 0.5).alias("delay_p50_s"),
+        F.percentile_approx("delay_s", 0.99).alias("delay_p99_s"),
+        F.max("delay_s").alias("delay_max_s"),
+    ).withColumn("late_share", F.col("n_late") / F.col("n_prints"))

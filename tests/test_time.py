@@ -26,3 +26,23 @@ def test_same_wall_clock_in_utc_and_other_session_zones(spark):
             assert _local_times(spark) == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_arrival_report_matches_a_direct_count(spark, small_dir):
+    import pandas as pd
+
+    from quantlane.sources.tables import read_table
+    from quantlane.sources.ticks import arrival_report
+
+    ticks = read_table(spark, small_dir, "ticks")
+    report = arrival_report(ticks).toPandas()
+    raw = ticks.toPandas().drop_duplicates("tick_id")
+    local = raw["ts"] + pd.Timedelta(minutes=330)
+    window_start = local.dt.floor("5min")
+    late = raw["received_at"] > (window_start + pd.Timedelta(minutes=15) - pd.Timedelta(minutes=330))
+    frame = pd.DataFrame({"symbol": raw["symbol"], "session_date": local.dt.date, "late": late})
+    want = frame.groupby(["symbol", "session_date"]).agg(n_prints=("late", "size"), n_late=("late", "sum"))
+    got = report.set_index(["symbol", "session_date"]).sort_index()
+    assert list(got.index) == list(want.sort_index().index)
+    assert (got["n_prints"].to_numpy() == want.sort_index()["n_prints"].to_numpy()).all()
+    assert (got["n_late"].to_numpy() == want.sort_index()["n_late"].to_numpy()).all()
