@@ -37,19 +37,20 @@ def arrival_report(ticks: DataFrame, minutes: int = config.BAR_MINUTES,
     """Per symbol and session date: prints, late prints, late share and arrival-delay percentiles.
 
     A print is late when it arrives more than ``lateness_minutes`` after its
-    ``minutes``-wide bar window closes. Repeated tick ids count once. Every
-    aggregate combines partially before the shuffle, so a heavily traded
-    symbol does not gather its prints in one task.
+    ``minutes``-wide bar window closes. Repeated tick ids count once: copies
+    are whole-row copies, so they share symbol and session and are removed
+    inside the single shuffle on ``(symbol, session_date)``, which also
+    spreads a heavily traded symbol over its sessions.
     """
     local = to_exchange_time("ts", zone)
     window_end = floor_time(local, minutes) + F.expr(f"INTERVAL {minutes + lateness_minutes} MINUTES")
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6
-    rows = ticks.dropDuplicates(["tick_id"]).select(
-        "symbol",
+    rows = ticks.select(
+        "symbol", "tick_id",
         local.cast("date").alias("session_date"),
         (F.col("received_at") > to_instant(window_end, zone)).alias("late"),
         delay.alias("delay_s"),
-    )
+    ).repartition("symbol", "session_date").dropDuplicates(["symbol", "session_date", "tick_id"])
     return rows.groupBy("symbol", "session_date").agg(
         F.count(F.lit(1)).cast("long").alias("n_prints"),
         F.count(F.when(F.col("late"), F.lit(1))).cast("long").alias("n_late"),
