@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlane import session
-from quantlane.functions.timeutil import ntz_literal
+from quantlane.functions.timeutil import ntz_literal, to_exchange_time
 from quantlane.operators import gates, options, resample
 from quantlane.operators import indicators as ind
 from quantlane.operators.smoothing import ewm, with_smoothed_indicators
@@ -292,12 +292,15 @@ def rank_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def signals_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked flat signal table of every run; also writes it and the per-score status.
 
-    Outputs go under the shared folder, partitioned by run date; a rerun
-    replaces the rows of the dates it covers.
+    Outputs go under the shared folder, partitioned by the run's exchange
+    date; a rerun replaces the rows of the dates it covers. Scores are
+    evaluated once into a table that both outputs read.
     """
-    evaluated = _evaluated(spark, data_dir).withColumn("run_date", F.to_date(F.col("run_ts")))
     out = session.job_dir(spark, "signals_from_scores", data_dir)
-    flat = signals.flat_signals(signals.ranked_signals(evaluated).withColumn("run_date", F.to_date(F.col("run_ts"))), ["run_date"])
+    run_date = to_exchange_time(F.col("run_ts")).cast("date")
+    evaluated = universe_plan.materialise(
+        spark, _evaluated(spark, data_dir).withColumn("run_date", run_date), os.path.join(out, "evaluated"))
+    flat = signals.flat_signals(signals.ranked_signals(evaluated).withColumn("run_date", run_date), ["run_date"])
     (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(os.path.join(out, "signals")))
     status = signals.gate_status_table(evaluated, ["run_date"])
@@ -309,8 +312,9 @@ def signals_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def signals_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """run_id, timestamp_ist, n_signals, payload; writes one document per run and JSON lines."""
     scores = _scores(spark, data_dir)
-    payloads = signals.run_payloads(scores, signals.ranked_signals(_evaluated(spark, data_dir)))
     out = session.job_dir(spark, "signals_json_sink", data_dir)
+    payloads = signals.run_payloads(scores, signals.ranked_signals(_evaluated(spark, data_dir)))
+    payloads = universe_plan.materialise(spark, payloads, os.path.join(out, "runs"))
     signal_payloads.write_run_documents(payloads, os.path.join(out, "documents"))
     signal_payloads.write_json_lines(payloads, os.path.join(out, "payloads"))
     return payloads.drop("run_date")
