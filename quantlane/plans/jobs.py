@@ -407,14 +407,22 @@ def _universe(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int
               score_unlabeled: bool = False):
     raw = raw_bars(spark, data_dir)
     all_clean = bar_source.clean_bars(raw)
+    base = session.job_dir(spark, "signal_job", data_dir)
+    # One pass over all clean bars gives both each symbol's bar count and the
+    # latest bar time that the default as_of needs.
+    counts = universe_plan.materialise(
+        spark,
+        all_clean.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_bars"), F.max("ts").alias("last_ts")),
+        os.path.join(base, "bar_counts"),
+    )
     if as_of is None:
-        as_of = bar_source.latest_clean_ts(all_clean)
+        as_of = counts.agg(F.max("last_ts")).first()[0]
     lookback = bar_source.clean_bars(bar_source.scan_window(raw, as_of, lookback_days), cluster_by_symbol=True)
     lookback = lookback.where(F.col("ts") > lookback_start(as_of, lookback_days))
-    work = os.path.join(session.job_dir(spark, "signal_job", data_dir), as_of.strftime("%Y%m%dT%H%M%S"))
+    work = os.path.join(base, as_of.strftime("%Y%m%dT%H%M%S"))
     universe = universe_plan.evaluate_universe(spark, lookback, index_series(spark, data_dir),
                                                read_table(spark, data_dir, "instruments"), work, all_bars=all_clean,
-                                               score_unlabeled=score_unlabeled)
+                                               score_unlabeled=score_unlabeled, bar_counts=counts)
     return universe, as_of, work
 
 

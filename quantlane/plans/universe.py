@@ -33,13 +33,14 @@ def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def evaluate_universe(spark: SparkSession, bars: DataFrame, index: DataFrame, instruments: DataFrame,
                       work_path: str, all_bars: DataFrame | None = None,
-                      score_unlabeled: bool = False) -> DataFrame:
+                      score_unlabeled: bool = False, bar_counts: DataFrame | None = None) -> DataFrame:
     """Every symbol in ``instruments`` or the clean bars, with its status and evaluation.
 
     ``bars`` are the clean bars of the lookback; ``all_bars`` (default
     ``bars``) are all clean bars, which decide whether a symbol has data at
     all. A symbol with data but none in the lookback has no feature rows and
-    stops as 'single_class'. Columns: symbol, status and the evaluated score
+    stops as 'single_class'. ``bar_counts`` (``symbol, n_bars`` over all clean
+    bars) spares a pass when the caller has them. Columns: symbol, status and the evaluated score
     columns (null where a symbol stopped earlier).
 
     By default the scored row is the last labeled one, so it is at least
@@ -60,7 +61,7 @@ def evaluate_universe(spark: SparkSession, bars: DataFrame, index: DataFrame, in
     scored = scores.join(snapshot, "symbol").join(sigma, "symbol", "left")
     evaluated = evaluate_scores(scored, instruments).withColumnRenamed("status", "gate_status")
 
-    avail = available_symbols(bars if all_bars is None else all_bars, index, instruments)
+    avail = available_symbols(bars if all_bars is None else all_bars, index, instruments, counts=bar_counts)
     status = (
         F.when(~F.col("available"), F.lit("no_data"))
         .when(~F.coalesce(F.col("eligible"), F.lit(False)), F.lit("single_class"))

@@ -43,13 +43,18 @@ def instrument_lookup(symbols: DataFrame, instruments: DataFrame,
     )
 
 
-def available_symbols(bars: DataFrame, index: DataFrame, instruments: DataFrame) -> DataFrame:
+def available_symbols(bars: DataFrame, index: DataFrame, instruments: DataFrame,
+                      counts: DataFrame | None = None) -> DataFrame:
     """Symbols that can run: clean bars present and a non-empty index series.
 
     One row per symbol in ``instruments`` or in ``bars``, with its clean-bar
     count. The index check is one global count, shared by every symbol.
+    ``counts`` (``symbol, n_bars``) may be given when the clean-bar counts
+    are already at hand.
     """
-    counts = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_bars"))
+    if counts is None:
+        counts = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_bars"))
+    counts = counts.select("symbol", "n_bars")
     universe = instruments.select("symbol").unionByName(counts.select("symbol")).distinct()
     has_index = F.lit(not index.isEmpty())
     n_bars = F.coalesce(F.col("n_bars"), F.lit(0)).cast("long")
