@@ -120,3 +120,19 @@ def test_noise_band_direction_and_veto(spark):
     assert dc[3].direction == "BULLISH" and dc[3].confidence == 0.54
     kept = {r.score_id for r in gates.trend_veto(df).collect()}
     assert kept == {4, 5}
+
+
+def test_odd_inputs_do_not_fail_and_give_no_plan(spark):
+    # Made-up rows for the test: a zero strike step, negative and zero premiums, a null lot size.
+    df = spark.createDataFrame([(0.0,), (-1.0,)], "step double")
+    got = df.select(opt.atm_strike(F.lit(735.0), "step").alias("k")).collect()
+    assert [r.k for r in got] == [None, 735]
+    rows = [(1, "A", -3.0, 25, None, 2000.0, 0.10), (2, "A", 0.0, 25, None, -100.0, 0.10),
+            (3, "A", 2.0, None, None, 2000.0, 0.10), (4, "A", 2.0, 25, None, 2000.0, None)]
+    sized = {r.request_id: r for r in opt.size_positions(spark.createDataFrame(rows, TRADES)).collect()}
+    assert not sized[1].has_plan and not sized[3].has_plan and not sized[4].has_plan
+    assert sized[2].required_lots == 1 and sized[2].net_profit == pytest.approx(-47.2)
+    specs = [(1, "A", 100.0, 100.0, 0.0, 0.065, None, "CE"), (2, "A", 100.0, 90.0, 0.0, 0.065, 0.2, "CE"),
+             (3, "A", 0.0, 90.0, 0.01, 0.065, 0.2, "PE")]
+    priced = {r.spec_id: r.premium for r in opt.price_options(spark.createDataFrame(specs, SPECS)).collect()}
+    assert priced[1] is None and priced[2] == 10.0 and priced[3] is None
