@@ -204,8 +204,15 @@ def market_hours_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute OHLCV bars (with print counts) from trade prints."""
-    return resample.bars_resample(read_table(spark, data_dir, "ticks"))
+    """Five-minute OHLCV bars (with print counts) from trade prints.
+
+    Prints that cannot enter a bar are written aside with their reason under
+    the shared folder.
+    """
+    prints = read_table(spark, data_dir, "ticks")
+    aside = os.path.join(session.job_dir(spark, "bars_resample", data_dir), "invalid_prints")
+    ticks.invalid_prints(prints).write.mode("overwrite").parquet(aside)
+    return resample.bars_resample(prints)
 
 
 def instrument_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,8 +328,15 @@ def signals_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signals_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per saved signal (or one empty row per signal-less document)."""
-    return signal_payloads.signals_json_scan(read_table(spark, data_dir, "signal_runs"))
+    """One row per saved signal (or one empty row per signal-less document).
+
+    Documents that are not valid JSON are written aside with their
+    payload_id under the shared folder.
+    """
+    runs = read_table(spark, data_dir, "signal_runs")
+    aside = os.path.join(session.job_dir(spark, "signals_json_scan", data_dir), "invalid_payloads")
+    signal_payloads.quarantined_payloads(runs).write.mode("overwrite").parquet(aside)
+    return signal_payloads.signals_json_scan(runs)
 
 
 def signal_board(spark: SparkSession, data_dir: str) -> DataFrame:
