@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlane.llm import bpe, packing, token_files, url_rules
+from quantlane.llm import bpe, exact_topk, multi_index, packing, token_files, url_rules
 from quantlane.llm.tables import new_folder, read_table, staged, tokenizer_file
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -59,3 +59,14 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, rules).drop("url")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors found for every twentieth id, by inner product."""
+    return multi_index.nearest_neighbours(
+        read_table(spark, folder, "embeddings"), F.col("id") % 20 == 0, k=20)
+
+
+def best_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 other vectors with the highest whole-number inner product for every fiftieth id."""
+    return exact_topk.top_k(read_table(spark, folder, "embeddings"), F.col("id") % 50 == 0, k=5)
