@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlane.llm import bpe, exact_topk, multi_index, packing, token_files, url_rules
+from quantlane.llm import (
+    bpe,
+    exact_topk,
+    multi_index,
+    packing,
+    quality,
+    token_files,
+    toxicity,
+    url_rules,
+)
+from quantlane.llm.labelled import fold
 from quantlane.llm.tables import new_folder, read_table, staged, tokenizer_file
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -70,3 +80,21 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def best_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 other vectors with the highest whole-number inner product for every fiftieth id."""
     return exact_topk.top_k(read_table(spark, folder, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; a fifth of the labels is held out for tests."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels"), fold("doc_id", 5) != 0)
+    scored = docs.select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
+                         quality.quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; a third of the labels is held out for tests."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"), fold("doc_id", 3) != 1)
+    scored = docs.select("doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
+                         toxicity.toxicity_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
