@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quantlane.llm import (
     bpe,
     exact_topk,
+    line_dedup,
     multi_index,
     packing,
     quality,
@@ -98,3 +99,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
                          toxicity.toxicity_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its text as it stays after removing runs of lines that came earlier."""
+    docs = read_table(spark, folder, "documents")
+    return line_dedup.remove_repeated_lines(docs).withColumn("kept_chars", F.length("text"))
