@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlane.llm import (
@@ -12,6 +12,7 @@ from quantlane.llm import (
     multi_index,
     packing,
     quality,
+    shingle_join,
     token_files,
     toxicity,
     url_rules,
@@ -31,6 +32,16 @@ URL_RULES = [
 ]
 
 
+def held_out_quality() -> Column:
+    """Whether a row's quality label is kept for tests: a fifth of all keys."""
+    return F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+
+
+def held_out_toxicity() -> Column:
+    """Whether a row's toxicity label is kept for tests: a third of all keys."""
+    return F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of ids and decoded text of every document.
 
@@ -86,8 +97,8 @@ def best_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality; a fifth of the labels is held out for tests."""
     docs = read_table(spark, folder, "documents")
-    model = quality.fit_quality(docs, read_table(spark, folder, "labels"), fold("doc_id", 5) != 0)
-    scored = docs.select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels"), ~held_out_quality())
+    scored = docs.select("doc_id", held_out_quality().alias("held_out"),
                          quality.quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
@@ -95,8 +106,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic; a third of the labels is held out for tests."""
     docs = read_table(spark, folder, "documents")
-    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"), fold("doc_id", 3) != 1)
-    scored = docs.select("doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"), ~held_out_toxicity())
+    scored = docs.select("doc_id", held_out_toxicity().alias("held_out"),
                          toxicity.toxicity_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
@@ -105,3 +116,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document with its text as it stays after removing runs of lines that came earlier."""
     docs = read_table(spark, folder, "documents")
     return line_dedup.remove_repeated_lines(docs).withColumn("kept_chars", F.length("text"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by its four-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, folder, "documents"), words=4, percent=85)
