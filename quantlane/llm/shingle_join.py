@@ -219,9 +219,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
 
     profiles = staged(docs.mapInArrow(
         profile, "doc long, n_shingles long, node long, keys array<long>"), "shingle-profiles")
-    keyed = profiles.select("node", F.explode("keys").alias("key")).distinct()
-    holders = keyed.groupBy("key").agg(F.count("*").alias("holders"), F.min("node").alias("first"))
-    shared = staged(keyed.join(holders.filter("holders > 1"), "key"), "shared-combinations")
+    # Counting and joining read the same shuffle. The rows of a large group spread over all its keys.
+    keyed = profiles.select("node", F.explode("keys").alias("key")).repartition("key")
+    holders = keyed.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min("node").alias("first"), F.max("node").alias("last"))
+    shared = staged(keyed.join(holders.filter("first != last").drop("last"), "key"), "shared-combinations")
     needed = profiles.join(shared.select("node").distinct(), "node", "left_semi")
     # One document stands for each set; the text may lie in other documents with the same key too.
     keys = needed.groupBy("node").agg(F.min("doc").alias("doc"), F.max(F.col("doc").isNull()).alias("none"))
