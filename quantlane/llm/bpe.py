@@ -29,7 +29,7 @@ _WORDS = regex.compile(
 _UNEVEN = (r"[ \n][ \n]|[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
            r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-REMEMBERED_CHUNKS = 1_500_000
+REMEMBERED_CHUNKS = 800_000
 
 
 def _byte_symbols() -> list[str]:
@@ -196,7 +196,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array and the count for each text; a null text counts as empty."""
-        return self._pieces.ids(self._chunks(pc.fill_null(texts, "")))
+        return self._pieces.ids_of(pc.fill_null(texts, ""), self._chunks)
 
     def decode(self, ids: list[int]) -> str:
         """Text of a list of ids; bytes that are not UTF-8 become replacement characters."""

@@ -27,11 +27,19 @@ PAIRED = 32
 BLOCK_SHINGLES = 1_000_000
 #: Columns of the membership matrix that are multiplied at once.
 COLUMNS_AT_ONCE = 4096
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 200_000
+#: Documents whose sets one worker holds at once.
+_ROWS_AT_ONCE = 1000
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            yield batch.slice(start, _ROWS_AT_ONCE)
+
+
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh3_64_intdigest(word)
@@ -106,7 +114,7 @@ def _long(values: np.ndarray) -> pa.Array:
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     """(node, shingles): every distinct set among the texts once, packed as 64-bit integers."""
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             sets = [shingle_set(x, words) for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [_long(np.array([_node(x) for x in sets], dtype=np.uint64)),
@@ -133,7 +141,7 @@ def _paired_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     pairs = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             kept = []
             for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
                 left = np.frombuffer(left.as_buffer(), dtype=np.uint64)
@@ -207,7 +215,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             sets = [shingle_set(x, words) for x in batch.column("text").to_pylist()]
             keys = [combinations(x, percent) if len(x) else x for x in sets]
             offsets = np.append(0, np.cumsum([len(x) for x in keys])).astype(np.int32)

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from quantlane.llm.remembered import RememberedPieces
 
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 800_000
 #: Distinct words given to the tokenizer at once.
 ENCODED_AT_ONCE = 20_000
 
@@ -45,13 +45,15 @@ class WordIds:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array and the count for each text; a null text counts as empty."""
-        texts = pc.fill_null(texts, "")
+        return self._words.ids_of(pc.fill_null(texts, ""), self._cut)
+
+    @staticmethod
+    def _cut(texts: pa.Array) -> pa.ListArray:
         # Fewer distinct words: the tokenizer lowers letters anyway (special tokens aside), and a
         # full stop or comma between a letter and white space is a word of its own.
         texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         texts = pc.replace_substring_regex(texts, r"(\pL)([.,])(?:[ \n]|$)", r"\1 \2 ")
-        texts = pc.replace_substring(texts, "\n", " ")
-        return self._words.ids(pc.split_pattern(texts, " "))
+        return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
 
 
 @lru_cache(maxsize=2)
