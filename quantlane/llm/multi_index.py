@@ -98,7 +98,8 @@ def fit(sample: np.ndarray, k: int) -> MultiIndex:
         before = np.zeros(count * count)
         before[order] = np.cumsum(index.sizes[order])
         needed.append(before[cells[neighbours[rows == row]]])
-    index.gathered = float(np.quantile(np.concatenate(needed), RECALL)) / len(sample)
+    needed = np.concatenate(needed)
+    index.gathered = float(np.quantile(needed, RECALL)) / len(sample) if len(needed) else 1.0
     return index
 
 
@@ -131,7 +132,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int,
         for row in counted:
             if row["length"] == length:
                 fitted.sizes[row["cell"]] = row["count"]
-        fitted.gathered *= fitted.sizes.sum()
+        fitted.gathered = max(fitted.gathered * fitted.sizes.sum(), k + 1)
 
     def with_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
