@@ -10,7 +10,7 @@ tables write under the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,7 +185,10 @@ def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     session.ensure_checkpoint_dir(spark)
     store = session.job_dir(spark, "bar_store", data_dir)
     bar_source.upsert_store(spark, raw_bars(spark, data_dir), store)
-    return bar_source.store_clean_bars(bar_source.read_store(spark, store))
+    stored = bar_source.read_store(spark, store)
+    if stored is None:
+        stored = spark.createDataFrame([], bar_source.STORE_SCHEMA)
+    return bar_source.store_clean_bars(stored)
 
 
 def bars_scan(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = 60, symbols=None) -> DataFrame:
@@ -299,21 +302,18 @@ def rank_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def signals_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked flat signal table of every run; also writes it and the per-score status.
 
-    Outputs go under the shared folder, partitioned by the run's exchange
-    date; a rerun replaces the rows of the dates it covers. Scores are
-    evaluated once into a table that both outputs read.
+    Outputs go to new folders under the shared folder, so a rerun returns
+    exactly its own rows. Scores are evaluated once into a table that both
+    outputs read.
     """
     out = session.job_dir(spark, "signals_from_scores", data_dir)
     run_date = to_exchange_time(F.col("run_ts")).cast("date")
     evaluated = universe_plan.materialise(
         spark, _evaluated(spark, data_dir).withColumn("run_date", run_date), os.path.join(out, "evaluated"))
     flat = signals.flat_signals(signals.ranked_signals(evaluated).withColumn("run_date", run_date), ["run_date"])
-    (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(os.path.join(out, "signals")))
     status = signals.gate_status_table(evaluated, ["run_date"])
-    (status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(os.path.join(out, "status")))
-    return spark.read.parquet(os.path.join(out, "signals")).drop("run_date")
+    universe_plan.materialise(spark, status, os.path.join(out, "status"))
+    return universe_plan.materialise(spark, flat, os.path.join(out, "signals")).drop("run_date")
 
 
 def signals_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,9 +349,8 @@ def signal_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned feature table over all clean bars, also written keyed by symbol and ts."""
     out = os.path.join(session.job_dir(spark, "features", data_dir), "features")
-    table = features(spark, data_dir)
-    table.write.mode("overwrite").partitionBy("symbol").parquet(out)
-    return spark.read.parquet(out).select(*feat.FEATURE_TABLE_COLUMNS)
+    table = features(spark, data_dir).sortWithinPartitions("symbol", "ts")
+    return universe_plan.materialise(spark, table, out).select(*feat.FEATURE_TABLE_COLUMNS)
 
 
 def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,8 +410,8 @@ def score_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direction_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """symbol, n_train, n_test, accuracy, log_loss on held-out rows."""
-    split = _split_rows(spark, data_dir)
-    return models.direction_model_eval(split, models.fit_direction_models(split))
+    # Training counts and scores both read the stored models, so each is fitted once.
+    return models.direction_model_eval(_split_rows(spark, data_dir), fit_direction_models(spark, data_dir))
 
 
 # --- the batch signal job ----------------------------------------------------
@@ -430,7 +429,8 @@ def _universe(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int
         os.path.join(base, "bar_counts"),
     )
     if as_of is None:
-        as_of = counts.agg(F.max("last_ts")).first()[0]
+        # Without any clean bar every symbol ends as 'no_data', whatever the time.
+        as_of = counts.agg(F.max("last_ts")).first()[0] or datetime(1970, 1, 1)
     lookback = bar_source.clean_bars(bar_source.scan_window(raw, as_of, lookback_days), cluster_by_symbol=True)
     lookback = lookback.where(F.col("ts") > lookback_start(as_of, lookback_days))
     work = os.path.join(base, as_of.strftime("%Y%m%dT%H%M%S"))

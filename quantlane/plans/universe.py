@@ -11,6 +11,7 @@ never stops the others.
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,14 @@ from quantlane.sources.instruments import available_symbols
 
 
 def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and read it back, cutting the lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` to a new folder under ``path`` and read it back, cutting the lineage.
+
+    Nothing is replaced, so results of earlier runs stay readable. The schema
+    is given to the reader, so a table without rows reads back as one.
+    """
+    target = os.path.join(path, f"run-{uuid.uuid4().hex}")
+    df.write.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def evaluate_universe(spark: SparkSession, bars: DataFrame, index: DataFrame, instruments: DataFrame,

@@ -128,7 +128,9 @@ def quarantined_bars(raw: DataFrame, zone: str = config.EXCHANGE_ZONE) -> DataFr
 def read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
     try:
         return spark.read.schema(STORE_SCHEMA).parquet(store_path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -33,7 +33,14 @@ PLAN_TYPES = (
 
 
 def _parsed(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("_doc", F.try_parse_json(F.col("payload")))
+    """Adds ``_doc``, null unless the payload is exactly one JSON value.
+
+    The parser stops after the first value. As the only element of an array,
+    a payload with anything behind that value no longer parses.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+    return runs.withColumn("_values", F.try_variant_get(alone, "$", "array<variant>")).withColumn(
+        "_doc", F.when(F.size("_values") == 1, F.col("_values")[0])).drop("_values")
 
 
 def quarantined_payloads(runs: DataFrame) -> DataFrame:
@@ -67,16 +74,15 @@ def signals_json_scan(runs: DataFrame) -> DataFrame:
 def write_run_documents(payloads: DataFrame, path: str) -> None:
     """Overwrite each run's document in place, one document per line.
 
-    Documents are partitioned by run date (``run_date=<yyyy-mm-dd>``), so a
-    rewrite replaces exactly the dates it covers (dynamic partition
-    overwrite) without producing one tiny file per run.
+    Documents are partitioned by run date and run (``run_date=<yyyy-mm-dd>/
+    run_id=<id>``), so a rewrite replaces exactly the runs it covers and every
+    document keeps its run.
     """
-    (payloads.select("run_date", F.col("payload").alias("value"))
-     .repartition("run_date")
-     .sortWithinPartitions("value")
+    (payloads.select("run_date", "run_id", F.col("payload").alias("value"))
+     .repartition("run_date", "run_id")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date")
+     .partitionBy("run_date", "run_id")
      .text(path))
 
 

@@ -52,7 +52,9 @@ def classify_prints(prints: DataFrame, minutes: int = config.BAR_MINUTES,
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
