@@ -85,25 +85,31 @@ def _size_bounds(percent: int) -> np.ndarray:
 
 
 def combinations(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys such that any two sets with a similarity of `percent` or more share at least one."""
+    """Keys of which any two sets with a similarity of `percent` or more share enough.
+
+    The lowest two bits of a key say how many are enough: one for small sets, else three, which
+    chance agreements in single shingles rarely reach.
+    """
     bounds = _size_bounds(percent)
     own = int(np.searchsorted(bounds, len(shingles), side="right")) - 1
     keys = []
     for group in (own, own + 1):
         differing = 2 * (int(bounds[group + 1]) - 1) * (100 - percent) // (100 + percent)
-        # Spare classes, so that sets agree in one that is not empty. Sets with more empty classes
-        # than that index those too.
-        spare = 4 + differing // 20
+        # Spare classes, so that sets agree in enough that are not empty. Sets with more empty
+        # classes than that allows index those too.
+        enough = 3 if differing >= 20 else 1
+        spare = 2 * enough + 2 + differing // 15
         classes = differing + 1 + spare
         at = ((shingles >> np.uint64(32)) * np.uint64(classes)) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
         filled = at[starts]
         combined = np.add.reduceat(_scrambled(shingles), starts)
         label = np.uint64(group << 40)
-        keys.append(_scrambled(combined + _scrambled(label + filled)))
-        if classes - len(filled) > spare:
+        found = _scrambled(combined + _scrambled(label + filled))
+        if classes - len(filled) > spare + 1 - enough:
             empty = np.setdiff1d(np.arange(classes, dtype=np.uint64), filled)
-            keys.append(_scrambled(_scrambled(label + empty)))
+            found = np.append(found, _scrambled(_scrambled(label + empty)))
+        keys.append(found & ~np.uint64(3) | np.uint64(enough))
     return np.concatenate(keys)
 
 
@@ -135,9 +141,12 @@ def _similar(common: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
 
 def _paired_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links among sets that share a combination with few others."""
-    few = shared.filter(F.col("holders") <= PAIRED)
+    few = shared.filter(F.col("holders") <= PAIRED).select("key", "node").distinct()
     pairs = few.select("key", F.col("node").alias("a")).join(
-        few.select("key", F.col("node").alias("b")), "key").filter("a < b").select("a", "b").distinct()
+        few.select("key", F.col("node").alias("b")), "key").filter("a < b").groupBy(
+        "a", "b", F.expr("key & 3").alias("enough")).count()
+    # Pairs that also share combinations with many others meet in a family.
+    pairs = pairs.filter(F.col("count") >= F.col("enough")).select("a", "b").distinct()
     pairs = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
