@@ -87,8 +87,8 @@ def _size_bounds(percent: int) -> np.ndarray:
 def combinations(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which any two sets with a similarity of `percent` or more share enough.
 
-    The lowest two bits of a key say how many are enough: one for small sets, else three, which
-    chance agreements in single shingles rarely reach.
+    The lowest four bits of a key hold its size group's parity and how many keys of that group are
+    enough: one for small sets, more for larger ones, which chance agreements rarely reach.
     """
     bounds = _size_bounds(percent)
     own = int(np.searchsorted(bounds, len(shingles), side="right")) - 1
@@ -97,7 +97,7 @@ def combinations(shingles: np.ndarray, percent: int) -> np.ndarray:
         differing = 2 * (int(bounds[group + 1]) - 1) * (100 - percent) // (100 + percent)
         # Spare classes, so that sets agree in enough that are not empty. Sets with more empty
         # classes than that allows index those too.
-        enough = 3 if differing >= 20 else 1
+        enough = 6 if differing >= 60 else 3 if differing >= 20 else 1
         spare = 2 * enough + 2 + differing // 15
         classes = differing + 1 + spare
         at = ((shingles >> np.uint64(32)) * np.uint64(classes)) >> np.uint64(32)
@@ -109,7 +109,7 @@ def combinations(shingles: np.ndarray, percent: int) -> np.ndarray:
         if classes - len(filled) > spare + 1 - enough:
             empty = np.setdiff1d(np.arange(classes, dtype=np.uint64), filled)
             found = np.append(found, _scrambled(_scrambled(label + empty)))
-        keys.append(found & ~np.uint64(3) | np.uint64(enough))
+        keys.append(found & ~np.uint64(15) | np.uint64(group % 2 << 3 | enough))
     return np.concatenate(keys)
 
 
@@ -144,9 +144,9 @@ def _paired_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     few = shared.filter(F.col("holders") <= PAIRED).select("key", "node").distinct()
     pairs = few.select("key", F.col("node").alias("a")).join(
         few.select("key", F.col("node").alias("b")), "key").filter("a < b").groupBy(
-        "a", "b", F.expr("key & 3").alias("enough")).count()
+        "a", "b", F.expr("key & 15").alias("kind")).count()
     # Pairs that also share combinations with many others meet in a family.
-    pairs = pairs.filter(F.col("count") >= F.col("enough")).select("a", "b").distinct()
+    pairs = pairs.filter(F.col("count") >= F.expr("kind & 7")).select("a", "b").distinct()
     pairs = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
