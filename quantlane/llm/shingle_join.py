@@ -23,8 +23,9 @@ from quantlane.llm.tables import staged
 
 #: Sets that share a combination and are still paired one by one.
 PAIRED = 32
-#: Shingles that one block of a family holds.
-BLOCK_SHINGLES = 1_000_000
+#: Shingles and sets that one block of a family holds.
+BLOCK_SHINGLES = 500_000
+BLOCK_SETS = 1000
 #: Columns of the membership matrix that are multiplied at once.
 COLUMNS_AT_ONCE = 4096
 _REMEMBERED_WORDS = 200_000
@@ -196,7 +197,8 @@ def _family_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     families = components(many.select(F.col("node").alias("a"), F.col("first").alias("b")))
     members = staged(families.join(sets, "node"), "families")
     sizes = members.groupBy("component").agg(
-        F.ceil(F.sum(F.length("shingles") / 8) / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.ceil(F.greatest(F.sum(F.length("shingles") / 8) / BLOCK_SHINGLES,
+                          F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
     dealt = members.join(sizes, "component").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
