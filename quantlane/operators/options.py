@@ -59,17 +59,27 @@ def premium(spot, strike, t, r, sigma, is_call, floor: float = config.PRICE_FLOO
 
 
 def _premium(S, K, t, r, v, call, floor):
-    intrinsic = F.when(call, F.greatest(F.lit(0.0), S - K)).otherwise(F.greatest(F.lit(0.0), K - S))
-    sq = v * F.sqrt(t)
+    d1 = _d1(S, K, t, r, v)
+    value = let_fields(lambda d1, d2: _black_scholes(S, K, t, r, call, d1, d2), d1=d1, d2=d1 - v * F.sqrt(t))
+    return _floored(S, K, t, v, call, value, floor)
+
+
+def _d1(S, K, t, r, v):
+    """Null where the formula is undefined, so that it can be evaluated for every row."""
+    usable = (S > 0) & (K > 0) & (v > 0) & (t > 0)
+    return F.when(usable, F.try_divide(F.log(S / K) + (r + v * v / 2.0) * t, v * F.sqrt(t)))
+
+
+def _black_scholes(S, K, t, r, call, d1, d2):
     disc = K * F.exp(-r * t)
+    call_value = S * plain_norm_cdf(d1) - disc * plain_norm_cdf(d2)
+    put_value = disc * plain_norm_cdf(-d2) - S * plain_norm_cdf(-d1)
+    return F.when(call, call_value).otherwise(put_value)
 
-    def black_scholes(d1: Column, d2: Column) -> Column:
-        call_value = S * plain_norm_cdf(d1) - disc * plain_norm_cdf(d2)
-        put_value = disc * plain_norm_cdf(-d2) - S * plain_norm_cdf(-d1)
-        return F.when(call, call_value).otherwise(put_value)
 
-    d1 = (F.log(S / K) + (r + v * v / 2.0) * t) / sq
-    value = let_fields(lambda d1, d2: black_scholes(d1, d2), d1=d1, d2=d1 - sq)
+def _floored(S, K, t, v, call, value, floor):
+    """The premium from the formula's value and the rules around it."""
+    intrinsic = F.when(call, F.greatest(F.lit(0.0), S - K)).otherwise(F.greatest(F.lit(0.0), K - S))
     return (
         F.when(S.isNull() | v.isNull(), F.lit(None).cast("double"))
         .when((v <= 0) | (t <= 0), intrinsic)
@@ -79,12 +89,18 @@ def _premium(S, K, t, r, v, call, floor):
 
 def price_options(specs: DataFrame, floor: float = config.PRICE_FLOOR) -> DataFrame:
     """spec_id, is_call, premium. Only option_type exactly 'CE' is a call."""
-    is_call = F.coalesce(F.col("option_type") == "CE", F.lit(False))
-    return specs.select(
+    priced = specs.select(
         "spec_id",
-        is_call.alias("is_call"),
-        premium("spot", "strike", "time_to_expiry", "risk_free_rate", "sigma", is_call, floor).alias("premium"),
+        F.coalesce(F.col("option_type") == "CE", F.lit(False)).alias("is_call"),
+        F.col("spot").alias("S"), F.col("strike").cast("double").alias("K"),
+        F.col("time_to_expiry").alias("t"), F.col("risk_free_rate").alias("r"), F.col("sigma").alias("v"),
     )
+    S, K, t, r, v, call = (F.col(c) for c in ("S", "K", "t", "r", "v", "is_call"))
+    # One projection per value that later steps use several times keeps the formulas in compiled code.
+    priced = priced.withColumn("d1", _d1(S, K, t, r, v))
+    priced = priced.withColumn("d2", F.col("d1") - v * F.sqrt(t))
+    value = _black_scholes(S, K, t, r, call, F.col("d1"), F.col("d2"))
+    return priced.select("spec_id", "is_call", _floored(S, K, t, v, call, value, floor).alias("premium"))
 
 
 # --- fees and sizing ----------------------------------------------------------
@@ -147,11 +163,19 @@ def required_lots(entry_price, lot_size, target, move, max_lots: int = config.MA
 
 
 def _required_lots(p, lot, T, m, max_lots):
+    return let_fields(lambda guess: _checked_lots(guess, p, lot, T, m, max_lots),
+                      guess=_lots_guess(p, lot, T, m, max_lots))
+
+
+def _lots_guess(p, lot, T, m, max_lots):
     fixed = config.BROKERAGE * (1.0 + config.GST_RATE)
     k = p * lot.cast("double") * (m - _cost_rate(m))
     guess = F.when(k > 0, F.least(F.ceil((T + fixed) / k), F.lit(max_lots + 2))).otherwise(F.lit(1))
-    guess = F.greatest(guess.cast("long"), F.lit(1))
+    return F.greatest(guess.cast("long"), F.lit(1))
+
 
+def _checked_lots(guess, p, lot, T, m, max_lots):
+    """The first of the guess and its neighbours that reaches the target by the exact formula."""
     def ok(L: Column) -> Column:
         net = trade_costs(p, lot, L, m)["net_profit"]
         return (L >= 1) & (L <= max_lots) & (net >= T)
@@ -162,39 +186,39 @@ def _required_lots(p, lot, T, m, max_lots):
     return F.when(~missing, pick).cast("int")
 
 
-def execution_plan(entry_price, lot_size, lots) -> Column:
-    """The published plan for ``lots`` lots at the default move, money to 2 decimals; null without lots."""
-    return plan_struct(entry_price, lot_size, lots, F.lit(config.TARGET_MOVE))
-
-
 def plan_struct(entry_price, lot_size, lots, move) -> Column:
     """Lots, quantity, capital, gross, fees and net for ``lots`` lots; null without lots."""
     return let_fields(_plan, p=_col(entry_price).cast("double"), lot=_col(lot_size), n=_col(lots), m=_col(move))
 
 
 def _plan(p, lot, n, m):
+    return F.when(n.isNotNull(), F.struct(*[v.alias(k) for k, v in _plan_columns(p, lot, n, m).items()]))
+
+
+def _plan_columns(p, lot, n, m) -> dict[str, Column]:
     costs = trade_costs(p, lot, n, m)
-    plan = F.struct(
-        n.cast("int").alias("required_lots"),
-        costs["qty"].alias("required_qty"),
-        F.round(costs["buy_turnover"], 2).alias("capital_required"),
-        F.round(costs["gross_profit"], 2).alias("gross_profit"),
-        F.round(costs["total_taxes_fees"], 2).alias("total_taxes_fees"),
-        F.round(costs["net_profit"], 2).alias("net_profit"),
-    )
-    return F.when(n.isNotNull(), plan)
+    return {
+        "required_lots": n.cast("int"),
+        "required_qty": costs["qty"],
+        "capital_required": F.round(costs["buy_turnover"], 2),
+        "gross_profit": F.round(costs["gross_profit"], 2),
+        "total_taxes_fees": F.round(costs["total_taxes_fees"], 2),
+        "net_profit": F.round(costs["net_profit"], 2),
+    }
 
 
 def size_positions(trades: DataFrame, max_lots: int = config.MAX_LOTS) -> DataFrame:
     """request_id, has_plan and the plan columns for the smallest lot count reaching the target."""
-    lots = required_lots("entry_price", "lot_size", "target_net_profit", "target_move_pct", max_lots)
-    sized = trades.withColumn("_lots", lots)
-    plan = plan_struct("entry_price", "lot_size", "_lots", "target_move_pct")
-    return sized.select(
-        "request_id",
-        F.col("_lots").isNotNull().alias("has_plan"),
-        plan.alias("_plan"),
-    ).select("request_id", "has_plan", "_plan.*")
+    p, lot, T, m, n = (F.col(c) for c in ("p", "lot", "T", "m", "n"))
+    sized = trades.select(
+        "request_id", F.col("entry_price").cast("double").alias("p"), F.col("lot_size").cast("long").alias("lot"),
+        F.col("target_net_profit").cast("double").alias("T"), F.col("target_move_pct").cast("double").alias("m"),
+    )
+    # One projection per value that later steps use several times keeps the formulas in compiled code.
+    sized = sized.withColumn("guess", _lots_guess(p, lot, T, m, max_lots))
+    sized = sized.withColumn("n", _checked_lots(F.col("guess"), p, lot, T, m, max_lots))
+    plan = {k: F.when(n.isNotNull(), v).alias(k) for k, v in _plan_columns(p, lot, n, m).items()}
+    return sized.select("request_id", n.isNotNull().alias("has_plan"), *plan.values())
 
 
 def exit_levels_columns(entry_price, move, stop: float = config.STOP_FACTOR) -> dict[str, Column]:

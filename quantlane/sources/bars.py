@@ -121,17 +121,27 @@ def quarantined_bars(raw: DataFrame, zone: str = config.EXCHANGE_ZONE) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Bar store: one table keyed by (symbol, ts), partitioned by session_date,
-# holding the latest fetch of every bar seen and its reject reason.
+# Bar store: every assessed download, appended and partitioned by session_date.
+# Readers take the latest fetch of each (symbol, ts), so nothing is ever replaced
+# in place: a write that stops half-way loses no earlier bar, and repeating it
+# changes nothing.
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
+def read_store(spark: SparkSession, store_path: str, cluster_by_symbol: bool = False) -> DataFrame | None:
+    """One row per bar with its latest fetch and reject reason; None when there is no store.
+
+    ``cluster_by_symbol`` works as in :func:`latest_fetch`.
+    """
     try:
-        return spark.read.schema(STORE_SCHEMA).parquet(store_path)
+        rows = spark.read.schema(STORE_SCHEMA).parquet(store_path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+    if cluster_by_symbol:
+        rows = rows.repartition(cpu_partitions(spark), "symbol")
+    columns = STORE_SCHEMA.fieldNames()
+    return _latest_by_fetch(rows, [c for c in columns if c not in ("symbol", "ts")]).select(*columns)
 
 
 def store_clean_bars(store: DataFrame) -> DataFrame:
@@ -142,35 +152,16 @@ def store_quarantine(store: DataFrame) -> DataFrame:
     return store.where(F.col("reject_reason").isNotNull())
 
 
-def _latest_assessed(rows: DataFrame) -> DataFrame:
-    return _latest_by_fetch(rows, [c for c in STORE_SCHEMA.fieldNames() if c not in ("symbol", "ts")])
-
-
 def upsert_store(spark: SparkSession, raw_batch: DataFrame, store_path: str,
                  zone: str = config.EXCHANGE_ZONE) -> None:
-    """Merge raw downloads into the bar store; the latest fetch of each bar wins.
+    """Add raw downloads to the bar store; for readers the latest fetch of each bar wins.
 
-    Only the session dates present in the batch are read and rewritten
-    (dynamic partition overwrite), so the cost follows the batch, not the
-    store. Rewriting the same batch again leaves the store unchanged.
+    The cost follows the batch, not the store. Rows are gathered by session
+    date for few files, and a date with many rows is split over several tasks.
     """
-    batch = assess_bars(raw_batch, zone)
-    dates = [r[0] for r in batch.select("session_date").distinct().collect()]
-    if not dates:
-        return
-    merged = batch.select(*STORE_SCHEMA.fieldNames())
-    existing = read_store(spark, store_path)
-    if existing is not None:
-        merged = merged.unionByName(existing.where(F.col("session_date").isin(dates)))
-    merged = _latest_assessed(merged).select(*STORE_SCHEMA.fieldNames())
-    # The merged rows are read from the partitions they replace: materialise
-    # them first so the overwrite never reads files it is deleting.
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition("session_date")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("session_date")
-     .parquet(store_path))
+    batch = assess_bars(raw_batch, zone).select(*STORE_SCHEMA.fieldNames())
+    (batch.hint("rebalance", F.col("session_date"))
+     .write.mode("append").partitionBy("session_date").parquet(store_path))
 
 
 # ---------------------------------------------------------------------------

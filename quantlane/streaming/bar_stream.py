@@ -68,8 +68,7 @@ def start_feature_refresh(spark: SparkSession, source_dir: str, index: DataFrame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bar_source.upsert_store(spark, batch, store)
-        clean = bar_source.store_clean_bars(bar_source.read_store(spark, store))
-        clean = clean.repartition(cpu_partitions(spark), "symbol")
+        clean = bar_source.store_clean_bars(bar_source.read_store(spark, store, cluster_by_symbol=True))
         write_version(feat.build_features(clean, index).select(*FEATURE_STREAM_COLUMNS), out, batch_id)
 
     return run(bars_source(spark, source_dir), handle, os.path.join(work_dir, "checkpoint_features"),

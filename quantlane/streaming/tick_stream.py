@@ -12,11 +12,12 @@ cut into batches. Each micro-batch:
    ids of the touched dates), so stored prints are written once, not
    rewritten at every trigger;
 3. rebuilds from the store the bars of every window the batch touched and
-   replaces those dates' partitions of the (much smaller) bar table.
+   appends them under the batch's number; readers take the newest build of
+   each bar.
 
 A replayed batch finds its prints already stored and appends nothing, and
-step 3 depends only on the store, so restarts and replays neither lose nor
-double prints.
+step 3 depends only on the store. No stored bar is ever replaced in place, so
+a stop at any point, restarts and replays neither lose nor double anything.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from quantlane.sources.ticks import print_reject_reason
 from quantlane.streaming.runner import file_stream, run
 
 PRINT_COLUMNS = ("tick_id", "symbol", "ts", "local_ts", "price", "size", "received_at")
+BAR_COLUMNS = ("symbol", "ts", "open", "high", "low", "close", "volume", "n_ticks")
 
 
 def classify_prints(prints: DataFrame, minutes: int = config.BAR_MINUTES,
@@ -58,9 +60,14 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_dates(df: DataFrame, path: str) -> None:
-    (df.repartition("session_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("session_date").parquet(path))
+def read_tick_bars(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The newest build of every bar; no rows when no usable print has come yet."""
+    built = _read(spark, os.path.join(work_dir, "bars"))
+    if built is None:
+        no_prints = classify_prints(spark.createDataFrame([], TICKS))
+        return bars_from_prints(no_prints).select(*BAR_COLUMNS)
+    newest = [F.max_by(c, "batch_id").alias(c) for c in BAR_COLUMNS if c not in ("symbol", "ts")]
+    return built.groupBy("symbol", "ts").agg(*newest)
 
 
 def tick_handler(spark: SparkSession, work_dir: str):
@@ -83,18 +90,14 @@ def tick_handler(spark: SparkSession, work_dir: str):
         if stored is not None:
             known = stored.where(F.col("session_date").isin(dates)).select("tick_id")
             fresh = timely.join(known, "tick_id", "left_anti")
-        fresh.write.mode("append").partitionBy("session_date").parquet(prints_path)
+        fresh.hint("rebalance", F.col("session_date")).write.mode("append").partitionBy("session_date").parquet(prints_path)
 
         touched = timely.select("symbol", "ts").distinct()
         prints = spark.read.parquet(prints_path).where(F.col("session_date").isin(dates))
-        rebuilt = bars_from_prints(prints.join(touched, ["symbol", "ts"], "left_semi")) \
-            .withColumn("session_date", F.col("ts").cast("date"))
-        previous = _read(spark, bars_path)
-        if previous is not None:
-            kept = previous.where(F.col("session_date").isin(dates)).join(touched, ["symbol", "ts"], "left_anti")
-            rebuilt = rebuilt.unionByName(kept.select(*rebuilt.columns))
-        # The bar rows are read from the partitions they replace: materialise first.
-        _overwrite_dates(rebuilt.checkpoint(eager=True), bars_path)
+        rebuilt = bars_from_prints(prints.join(touched, ["symbol", "ts"], "left_semi"))
+        (rebuilt.withColumns({"session_date": F.col("ts").cast("date"), "batch_id": F.lit(batch_id).cast("long")})
+         .hint("rebalance", F.col("session_date"))
+         .write.mode("append").partitionBy("session_date").parquet(bars_path))
 
     return handle
 
@@ -110,5 +113,4 @@ def tick_bar_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the prints of ``data_dir`` into bars; return the bar table."""
     work = job_dir(spark, "tick_bar_stream", data_dir)
     start_tick_bars(spark, data_dir, work)
-    bars = spark.read.parquet(os.path.join(work, "bars"))
-    return bars.select("symbol", "ts", "open", "high", "low", "close", "volume", "n_ticks")
+    return read_tick_bars(spark, work)
