@@ -16,6 +16,8 @@ from quantlane.llm.tables import staged
 
 #: Characters that a repeated run must have to be removed.
 LEAST_CHARACTERS = 100
+#: A line is frequent with more than one in so many of all fingerprints, so there are fewer such lines.
+FREQUENT = 1000
 
 #: Ends a line within a text; texts that lose lines lose their own characters 1E and 1F too.
 _LINES = "split(replace(replace(text, '\\n', '\\n\\u001e'), '. ', '. \\u001e'), '\\u001e')"
@@ -37,6 +39,17 @@ def _fingerprints(texts: DataFrame, least: int) -> DataFrame:
         "line", "doc", "version", "at", F.hash("before").alias("before"), F.hash("after").alias("after"))
 
 
+def _joined_by_line(prints: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fingerprints with what `lines` says of their line, for the lines it has.
+
+    Frequent lines are fewer than `FREQUENT`, so they go to every task instead of gathering their
+    fingerprints in one.
+    """
+    frequent = F.broadcast(lines.filter("frequent"))
+    others = prints.join(frequent.select("line"), "line", "left_anti")
+    return others.join(lines.filter("NOT frequent"), "line").unionByName(prints.join(frequent, "line"))
+
+
 def remove_repeated_lines(docs: DataFrame, least: int = LEAST_CHARACTERS,
                           key: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows and columns of `docs`, with later copies of repeated runs cut from the text.
@@ -48,11 +61,12 @@ def remove_repeated_lines(docs: DataFrame, least: int = LEAST_CHARACTERS,
     texts = docs.filter(F.length(text) >= least).select(
         F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     prints = staged(_fingerprints(texts, least), "line-prints")
-    repeated = prints.groupBy("line").count().filter("count > 1").select("line")
-    common = staged(prints.join(repeated, "line"), "repeated-lines")
-    first = common.groupBy("line").agg(
+    repeated = staged(prints.groupBy("line").count().filter("count > 1").withColumn(
+        "frequent", F.col("count") * FREQUENT > prints.count()).drop("count"), "repeated-lines")
+    common = staged(_joined_by_line(prints, repeated), "repeated-prints")
+    first = common.groupBy("line", "frequent").agg(
         F.min(F.struct("doc", "version", "at", "before", "after")).alias("first"))
-    later = common.join(first, "line").filter(
+    later = _joined_by_line(common.drop("frequent"), first).filter(
         "NOT (doc <=> first.doc AND version = first.version AND at = first.at)")
     cut = later.select("doc", "version", F.explode(F.expr(
         "filter(array(at, if(before = first.before, at - 1, NULL), if(after = first.after, at + 1, NULL)),"
