@@ -191,10 +191,20 @@ def _connected(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.nda
         label = lower
 
 
+def _fewer_links(links: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same sets: each `a` keeps its smallest `b`, which takes over the rest.
+
+    Each `a` must have few distinct `b`; a `b` may have any number of `a`.
+    """
+    ends = links.groupBy("a").agg(F.collect_set("b").alias("ends"))
+    return ends.select(F.explode(F.array_union("ends", F.array("a"))).alias("a"),
+                       F.array_min("ends").alias("b")).filter("a != b").distinct()
+
+
 def _family_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """What connects sets that share a combination with many others."""
     many = shared.filter(F.col("holders") > PAIRED)
-    families = components(many.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    families = components(_fewer_links(many.select(F.col("node").alias("a"), F.col("first").alias("b"))))
     members = staged(families.join(sets, "node"), "families")
     sizes = members.groupBy("component").agg(
         F.ceil(F.greatest(F.sum(F.length("shingles") / 8) / BLOCK_SHINGLES,
@@ -211,7 +221,7 @@ def _family_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         nodes = table["node"].to_numpy()
         return pa.table({"a": nodes, "b": nodes[label]})
 
-    return dealt.groupBy("component", "low", "high").applyInArrow(connect, "a long, b long").filter("a != b")
+    return _fewer_links(dealt.groupBy("component", "low", "high").applyInArrow(connect, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
