@@ -1,7 +1,8 @@
 """Removing runs of lines that an earlier document, or the same one, already has.
 
-Lines end at line breaks and at full stops followed by a space. Of every two neighbouring lines, the
-one with the smaller hash is a fingerprint, so a repeated run of two lines or more always shares one.
+Lines end at line breaks and at full stops followed by a space; blank lines belong to the line
+before them. Of every two neighbouring lines, the one with the smaller hash is a fingerprint, so a
+repeated run of two lines or more always shares one.
 Each fingerprint is matched with its first occurrence in the corpus and the match is extended to both
 neighbours, which reaches every line of a run. Runs long enough are cut from all but their first place.
 Everything is DataFrame expressions; a line with any number of copies costs one small row for each.
@@ -20,7 +21,7 @@ LEAST_CHARACTERS = 100
 FREQUENT = 1000
 
 #: Ends a line within a text; texts that lose lines lose their own characters 1E and 1F too.
-_LINES = "split(replace(replace(text, '\\n', '\\n\\u001e'), '. ', '. \\u001e'), '\\u001e')"
+_LINES = r"split(regexp_replace(text, '(?<=[.]) \\s*|(?<=\\S)\\s*\\n\\s*', '$0\u001e'), '\u001e')"
 
 
 def _fingerprints(texts: DataFrame, least: int) -> DataFrame:

@@ -62,6 +62,14 @@ def test_later_runs_of_lines_go_and_the_first_stays(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_with_blank_lines_between_them_go(spark):
+    rng = random.Random(5)
+    passages = ["\n\n".join(f"{rng.random()} {rng.random()}" for _ in range(12)) for _ in range(20)]
+    rows = [*enumerate(passages), *((i + 20, f"Own {i}.\n\n{x}\n\nEnd {i}") for i, x in enumerate(passages))]
+    kept = dict(remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert kept == dict(rows[:20]) | {i + 20: f"Own {i}.\n\nEnd {i}" for i in range(20)}
+
+
 def grouped(rows, words, percent):
     """Key, set size and smallest linked key of every row, comparing all pairs."""
     sets, label = [], list(range(len(rows)))
