@@ -1,54 +1,77 @@
 """Removing runs of lines that an earlier document, or the same one, already has.
 
-Lines end at line breaks and at full stops followed by a space; blank lines belong to the line
-before them. Of every two neighbouring lines, the one with the smaller hash is a fingerprint, so a
-repeated run of two lines or more always shares one.
-Each fingerprint is matched with its first occurrence in the corpus and the match is extended to both
-neighbours, which reaches every line of a run. Runs long enough are cut from all but their first place.
-Everything is DataFrame expressions; a line with any number of copies costs one small row for each.
+Lines end at line breaks and at full stops followed by a space; blank lines belong to the line before
+them. A run is long enough to go if it has a least number of characters. Every line of such a run lies
+in a passage within it that is just long enough: one that would be too short without its last line, or
+without its first. So all these passages of the corpus are hashed, and each is cut from all places but its
+first. That removes exactly the lines of runs that came earlier, without comparing documents.
+Everything is DataFrame expressions; a passage with any number of copies costs one small row for each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantlane.llm.tables import staged
 
 #: Characters that a repeated run must have to be removed.
 LEAST_CHARACTERS = 100
-#: A line is frequent with more than one in so many of all fingerprints, so there are fewer such lines.
+#: A passage is frequent with more than one in so many of all passages, so there are fewer such ones.
 FREQUENT = 1000
 
-#: Ends a line within a text; texts that lose lines lose their own characters 1E and 1F too.
-_LINES = r"split(regexp_replace(text, '(?<=[.]) \\s*|(?<=\\S)\\s*\\n\\s*', '$0\u001e'), '\u001e')"
+#: Stands after each line; texts that lose lines lose their own characters 1E too.
+_END = "\x1e"
+_SPACE = " \t\n\x0b\f\r"
+#: White space that ends a line, from its first character on.
+_BREAK = r"\s(?<!\s\s)(?:(?<=\n|[.] )|\s*\n)\s*"
 
 
-def _fingerprints(texts: DataFrame, least: int) -> DataFrame:
-    """(line, doc, version, at, before, after): hashes of fingerprint lines and of their neighbours.
+def _without_ends(text: Column | str) -> Column:
+    return F.replace(text, F.lit(_END), F.lit(""))
 
-    Lines that are long enough to be removed alone are fingerprints in any case.
+
+def _passages(texts: DataFrame, least: int) -> DataFrame:
+    """(hash, doc, version, at, lines): passages just long enough, their first line and number of lines.
+
+    Each line counts with one character for its end, whatever white space follows it.
     """
-    lines = f"transform({_LINES}, x -> struct(xxhash64(btrim(x, ' \\n\\t\\r')) AS h, length(x) >= {least} AS big))"
-    # The outer transform binds the lines once; otherwise each step would split the text again.
-    chosen = f"""transform(array({lines}), hs -> filter(
-        transform(hs, (x, i) -> struct(
-            x.h AS line, i AS at, get(hs, i - 1).h AS before, get(hs, i + 1).h AS after, x.big AS big)),
-        x -> x.line != xxhash64('') AND (x.big OR x.before IS NULL AND x.after IS NULL
-                                         OR x.line <= x.before OR x.line < x.after)))[0]"""
-    return texts.select("doc", "version", F.expr(f"inline({chosen})")).select(
-        "line", "doc", "version", "at", F.hash("before").alias("before"), F.hash("after").alias("after"))
+    plain = texts.select("doc", "version", F.regexp_replace(
+        F.btrim(_without_ends("text"), F.lit(_SPACE)), _BREAK, _END).alias("text"))
+    # Read backwards, a text shows the passages that are just long enough from their last line on.
+    ways = F.array(
+        F.struct(F.lit(None).cast("int").alias("last"), F.concat("text", F.lit(_END)).alias("text")),
+        F.struct((F.length("text") - F.length(_without_ends("text"))).alias("last"),
+                 F.concat(F.reverse("text"), F.lit(_END)).alias("text")))
+    line = f"[^{_END}]*{_END}"
+    found = plain.select("doc", "version", F.explode(ways).alias("way")).select(
+        "doc", "version", "way.last", F.posexplode(F.regexp_extract_all(
+            "way.text", F.lit(f"(?s)(?=(.{{{least - 1}}}{line})){line}"), F.lit(1))).alias("pos", "passage"))
+    # Those that are just long enough both ways were found forwards.
+    found = found.filter(F.col("last").isNull() | (
+        F.length("passage") - F.instr("passage", _END) >= least)).withColumn(
+        "lines", F.length("passage") - F.length(_without_ends("passage")))
+    return found.select(F.xxhash64("passage", F.col("last").isNull()).alias("hash"), "doc", "version",
+                        F.coalesce(F.col("last") - F.col("pos") - F.col("lines") + 1, "pos").alias("at"), "lines")
 
 
-def _joined_by_line(prints: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fingerprints with what `lines` says of their line, for the lines it has.
+def _joined_by_hash(passages: DataFrame, known: DataFrame) -> DataFrame:
+    """Passages with what `known` says of their hash, for the hashes it has.
 
-    Frequent lines are fewer than `FREQUENT`, so they go to every task instead of gathering their
-    fingerprints in one.
+    Frequent ones are fewer than `FREQUENT`, so they go to every task instead of gathering their
+    passages in one.
     """
-    frequent = F.broadcast(lines.filter("frequent"))
-    others = prints.join(frequent.select("line"), "line", "left_anti")
-    return others.join(lines.filter("NOT frequent"), "line").unionByName(prints.join(frequent, "line"))
+    frequent = F.broadcast(known.filter("frequent"))
+    others = passages.join(frequent.select("hash"), "hash", "left_anti")
+    return others.join(known.filter("NOT frequent"), "hash").unionByName(passages.join(frequent, "hash"))
+
+
+def _other_lines(text: Column, cut: Column) -> Column:
+    """The text without the lines at the places in `cut`."""
+    ended = F.regexp_replace(F.ltrim(_without_ends(text), F.lit(_SPACE)), _BREAK, "$0" + _END)
+    # The outer transform binds the lines once; otherwise each step would split the text again.
+    return F.transform(F.array(F.split(ended, _END)), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut), lambda i: F.get(lines, i)), ""))[0]
 
 
 def remove_repeated_lines(docs: DataFrame, least: int = LEAST_CHARACTERS,
@@ -56,30 +79,24 @@ def remove_repeated_lines(docs: DataFrame, least: int = LEAST_CHARACTERS,
     """All rows and columns of `docs`, with later copies of repeated runs cut from the text.
 
     A run is one line or several in a row with at least `least` characters together. Its first place,
-    by key and then by position, stays, so exact copies of a document lose all their text. Null and
-    empty texts stay as they are. Rows that repeat both key and text count as one document.
+    by key and then by position, stays, so exact copies of a document lose all their text. A copy may
+    overlap the first place: of a line repeated many times in a row, one stays. Null and empty texts stay
+    as they are; texts that lose lines lose white space at their start too. Rows that repeat both key and
+    text count as one document.
     """
-    texts = docs.filter(F.length(text) >= least).select(
+    texts = docs.filter(F.length(text) >= least - 1).select(
         F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    prints = staged(_fingerprints(texts, least), "line-prints")
-    repeated = staged(prints.groupBy("line").count().filter("count > 1").withColumn(
-        "frequent", F.col("count") * FREQUENT > prints.count()).drop("count"), "repeated-lines")
-    common = staged(_joined_by_line(prints, repeated), "repeated-prints")
-    first = common.groupBy("line", "frequent").agg(
-        F.min(F.struct("doc", "version", "at", "before", "after")).alias("first"))
-    later = _joined_by_line(common.drop("frequent"), first).filter(
+    passages = staged(_passages(texts, least), "passages")
+    repeated = staged(passages.groupBy("hash").count().filter("count > 1").withColumn(
+        "frequent", F.col("count") * FREQUENT > passages.count()).drop("count"), "repeated-hashes")
+    common = staged(_joined_by_hash(passages, repeated), "repeated-passages")
+    first = common.groupBy("hash", "frequent").agg(F.min(F.struct("doc", "version", "at")).alias("first"))
+    later = _joined_by_hash(common.drop("frequent"), first).filter(
         "NOT (doc <=> first.doc AND version = first.version AND at = first.at)")
-    cut = later.select("doc", "version", F.explode(F.expr(
-        "filter(array(at, if(before = first.before, at - 1, NULL), if(after = first.after, at + 1, NULL)),"
-        " x -> x IS NOT NULL)")).alias("at")).groupBy("doc", "version").agg(
-        F.collect_set("at").alias("_cut"))
-    # Marks go round every repeated line; those of neighbours cancel, which leaves one pair for a run.
-    marked = F.expr("array_join(transform(" + _LINES.replace("text", "_text") + ", (x, i) -> "
-                    "if(array_contains(_cut, i), concat('\\u001e', x, '\\u001f'), x)), '')")
-    runs = F.replace(marked, F.lit("\x1f\x1e"), F.lit(""))
-    kept = F.translate(F.regexp_replace(runs, f"\x1e[^\x1e\x1f]{{{least},}}\x1f", ""), "\x1e\x1f", "")
+    cut = later.select("doc", "version", F.explode(F.expr("sequence(at, at + lines - 1)")).alias("at")).groupBy(
+        "doc", "version").agg(F.collect_set("at").alias("_cut"))
     joined = docs.withColumns({"_text": F.col(text), "_version": F.xxhash64(text)}).join(
         cut.withColumnsRenamed({"doc": "_doc", "version": "_cut_version"}),
         F.col(key).eqNullSafe(F.col("_doc")) & (F.col("_version") == F.col("_cut_version")), "left")
-    return joined.withColumn(text, F.when(F.col("_cut").isNull(), F.col("_text")).otherwise(kept)).select(
-        docs.columns)
+    return joined.withColumn(text, F.when(F.col("_cut").isNull(), F.col("_text")).otherwise(
+        _other_lines(F.col("_text"), F.col("_cut")))).select(docs.columns)

@@ -70,6 +70,34 @@ def test_repeated_lines_with_blank_lines_between_them_go(spark):
     assert kept == dict(rows[:20]) | {i + 20: f"Own {i}.\n\nEnd {i}" for i in range(20)}
 
 
+def without_earlier_runs(docs, least):
+    """Each document's lines outside of all runs that start earlier too, trying every run."""
+    runs = [(tuple(lines[i:k]), (doc, i)) for doc, lines in enumerate(docs) for i in range(len(lines))
+            for k in range(i + 1, len(lines) + 1) if sum(len(x) + 1 for x in lines[i:k]) >= least]
+    first, cut = {}, set()
+    for run, (doc, i) in runs:
+        if first.setdefault(run, (doc, i)) != (doc, i):
+            cut |= {(doc, i + n) for n in range(len(run))}
+    return [[x for i, x in enumerate(lines) if (doc, i) not in cut] for doc, lines in enumerate(docs)]
+
+
+def test_removed_lines_match_trying_every_run(spark):
+    rng = random.Random(6)
+    known = [f"{i}" + "x" * rng.choice([0, 3, 20, 40, 60, 97, 98, 130]) for i in range(60)]
+    docs = []
+    for _ in range(300):
+        lines = rng.choices(known, k=rng.randint(1, 6))
+        for _ in range(rng.randint(0, 2)):
+            other = rng.choice(docs or [known])
+            start = rng.randrange(len(other))
+            lines += other[start:start + rng.randint(1, 7)] + rng.choices(known, k=rng.randint(0, 2))
+        docs.append(lines)
+    rows = [(i, rng.choice(["", "\n "]) + "".join(x + rng.choice(["\n", " \n\n", "\r\n\t"]) for x in lines))
+            for i, lines in enumerate(docs)]
+    kept = dict(remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert [kept[i].split() for i in range(len(docs))] == without_earlier_runs(docs, 100)
+
+
 def grouped(rows, words, percent):
     """Key, set size and smallest linked key of every row, comparing all pairs."""
     sets, label = [], list(range(len(rows)))
