@@ -98,6 +98,12 @@ def test_removed_lines_match_trying_every_run(spark):
     assert [kept[i].split() for i in range(len(docs))] == without_earlier_runs(docs, 100)
 
 
+def test_short_lines_that_came_earlier_apart_stay_together(spark):
+    lines = [f"Short line {i} of forty characters or so.\n" for i in range(60)]
+    rows = [(i, f"Before {i}.\n{x}After {i}, {'y' * 60}.\n") for i, x in enumerate(lines)] + [(60, "".join(lines))]
+    assert sorted(remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == rows
+
+
 def grouped(rows, words, percent):
     """Key, set size and smallest linked key of every row, comparing all pairs."""
     sets, label = [], list(range(len(rows)))
