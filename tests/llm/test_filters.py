@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_copies
 from quantlane.llm import queries, shingle_join
 from quantlane.llm.line_dedup import remove_repeated_lines
 from quantlane.llm.toxicity import ToxicityModel
@@ -139,6 +140,16 @@ def test_near_copies_match_comparing_all_pairs(spark, words, percent):
     assert sorted(map(tuple, found)) == grouped(rows, words, percent)
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    rows = [(2, a), (2, a), (1, a + " end"), (None, a), (None, b), (None, b), (None, b + " end"), (4, c), (None, c),
+            (4, "Other text"), (5, ""), (6, None)]
+    kept = keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    found = [(r["doc_id"], r["text"]) for r in kept if r["doc_id"] is not None]
+    assert sorted(found, key=str) == sorted([(1, a + " end"), (4, c), (4, "Other text"), (5, ""), (6, None)], key=str)
+    assert [r["text"][:2] for r in kept if r["doc_id"] is None] == ["b0"]
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert shingle_join.similar_documents(
         spark.createDataFrame([], "doc_id long, text string")).count() == 0
