@@ -35,12 +35,16 @@ PLAN_TYPES = (
 def _parsed(runs: DataFrame) -> DataFrame:
     """Adds ``_doc``, null unless the payload is exactly one JSON value.
 
-    The parser stops after the first value. As the only element of an array,
-    a payload with anything behind that value no longer parses.
+    The parser stops after the first value and ignores the rest of the text.
+    So the payload becomes the first of two elements of an array; the second,
+    a hash of the payload, is only found there when the payload before it is
+    one whole value.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
-    return runs.withColumn("_values", F.try_variant_get(alone, "$", "array<variant>")).withColumn(
-        "_doc", F.when(F.size("_values") == 1, F.col("_values")[0])).drop("_values")
+    mark = F.xxhash64("payload")
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.size("_pair") == 2) & (F.try_variant_get(F.get("_pair", F.lit(1)), "$", "bigint") == mark)
+    return runs.withColumn("_pair", F.try_variant_get(pair, "$", "array<variant>")).withColumn(
+        "_doc", F.when(whole, F.get("_pair", F.lit(0)))).drop("_pair")
 
 
 def quarantined_payloads(runs: DataFrame) -> DataFrame:

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from quantlane.plans import jobs
 from quantlane.plans.universe import materialise
-from quantlane.sources.signal_payloads import signals_json_scan, write_run_documents
+from quantlane.sources.signal_payloads import quarantined_payloads, signals_json_scan, write_run_documents
 from quantlane.streaming.runner import read_latest, write_version
 
 
 def without_bars(spark, small_dir, scratch, keep):
     """The small tables with only the bars that `keep` selects."""
     folder = os.path.join(scratch, "tables")
-    shutil.copytree(small_dir, folder, ignore=shutil.ignore_patterns("bars.parquet"))
+    os.mkdir(folder)
+    for name in set(os.listdir(small_dir)) - {"bars.parquet"}:
+        shutil.copyfile(os.path.join(small_dir, name), os.path.join(folder, name))
     spark.read.parquet(f"{small_dir}/bars.parquet").filter(keep).write.parquet(f"{folder}/bars.parquet")
     return folder
 
@@ -58,6 +60,11 @@ def test_a_rewritten_run_leaves_the_others_of_its_day(spark, scratch):
 
 def test_anything_behind_the_json_value_makes_a_payload_invalid(spark):
     good = '{"meta": {"timestamp_ist": "x"}, "signals": []}'
-    runs = spark.createDataFrame(list(enumerate([good, good + " trailing", good + "}", good + "," + good, "{"])),
-                                 "payload_id long, payload string")
-    assert [r["payload_id"] for r in signals_json_scan(runs).collect()] == [0]
+    broken = [good + x for x in (" trailing", "}", "," + good, "] trailing", "],[", "]]", ",1", "} x", '}, "w": {')]
+    texts = [good, *broken, "{", "", " ", "],[", None, f" {good}\n"]
+    runs = spark.createDataFrame(list(enumerate(texts)), "payload_id long, payload string")
+    runs = runs.withColumn("written_at", F.current_timestamp())
+    valid = {0, len(texts) - 1}
+    assert {r["payload_id"] for r in signals_json_scan(runs).collect()} == valid
+    aside = {r["payload_id"] for r in quarantined_payloads(runs).collect()}
+    assert aside == set(range(len(texts))) - valid
