@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from quantlane.llm.additive_model import AdditiveModel, fit_additive
 from quantlane.llm.labelled import labelled_sample
+from quantlane.llm.text_slices import text_slices
 
 #: Labelled documents that a model is fitted on at most.
 SAMPLE = 20_000
+#: Bytes of text whose features are computed at once; the work needs about 30 times as much memory.
+TEXT_AT_ONCE = 2_000_000
+FEATURES = 12
 
 #: The kind of each byte: 0 for bytes of letters outside ASCII, then as named.
 _UPPER, _LOWER, _DIGIT, _SPACE, _LINE, _STOP, _SYMBOL = range(1, 8)
@@ -30,9 +34,14 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
     Empty and null texts have zeros throughout.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    return np.concatenate([np.zeros((0, FEATURES)), *(
+        _features(x) for x in text_slices(pc.fill_null(texts, ""), TEXT_AT_ONCE))])
+
+
+def _features(texts: pa.Array) -> np.ndarray:
+    texts = texts.cast(pa.large_string())
     lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-    out = np.zeros((len(texts), 12))
+    out = np.zeros((len(texts), FEATURES))
     filled = np.flatnonzero(lengths)
     if not len(filled):
         return out
@@ -73,7 +82,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, label: s
 
     sample = labelled_sample(docs, labels, label, learn_from, limit)
     found = sample.mapInArrow(features, "features array<double>, label int").toPandas()
-    return fit_additive(np.stack([*found["features"]]) if len(found) else np.zeros((0, 12)),
+    return fit_additive(np.stack([*found["features"]]) if len(found) else np.zeros((0, FEATURES)),
                         found["label"].to_numpy())
 
 

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from quantlane.llm.text_slices import text_slices
+
 #: Ids put together at once, to bound the index arrays of one step.
 IDS_AT_ONCE = 500_000
 #: Characters (bytes) of text that are cut into pieces at once.
@@ -34,13 +36,8 @@ class RememberedPieces:
     def ids_of(self, texts: pa.Array, cut: Callable[[pa.Array], pa.ListArray]
                ) -> tuple[np.ndarray, np.ndarray]:
         """All ids of texts that `cut` turns into pieces, a bounded part of them at a time."""
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        parts, start = [(np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int64))], 0
-        while start < len(texts):
-            before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + TEXT_AT_ONCE, side="right")))
-            parts.append(self.ids(cut(texts.slice(start, end - start))))
-            start = end
+        parts = [(np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int64)),
+                 *(self.ids(cut(x)) for x in text_slices(texts, TEXT_AT_ONCE))]
         return np.concatenate([x for x, _ in parts]), np.concatenate([x for _, x in parts])
 
     def ids(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
