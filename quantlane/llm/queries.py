@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from quantlane.llm import (
     bpe,
     exact_topk,
+    fingerprints,
     line_dedup,
     multi_index,
     packing,
+    phrases,
     quality,
     shingle_join,
     token_files,
     toxicity,
     url_rules,
+    whitening,
 )
 from quantlane.llm.labelled import fold
 from quantlane.llm.tables import new_folder, read_table, staged, tokenizer_file
@@ -121,3 +124,22 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, by its four-word shingles."""
     return shingle_join.similar_documents(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in the coordinates of the eight strongest components, with unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a text with its last third replaced, and how close they are."""
+    found = fingerprints.compare_with_edits(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text("fingerprint").alias("fingerprint"),
+        fingerprints.as_text("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
