@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantlane.llm.tables import staged
+from quantlane.llm.tables import staged, tidy
 
 
+@tidy
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b): the smallest node it is connected with.
 

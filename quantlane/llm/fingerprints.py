@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from quantlane.llm.tables import staged
 
 #: Words in a shingle, bits of its hash, and how many hashes there are for each one kept.
-WORDS, BITS, ONE_IN = 5, 40, 4
+WORDS, BITS, ONE_IN = 5, 40, 6
 
 _SPACE = r" \t\n\x0B\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

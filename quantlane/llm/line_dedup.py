@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantlane.llm.tables import staged
+from quantlane.llm.tables import staged, tidy
 
 #: Characters that a repeated run must have to be removed.
 LEAST_CHARACTERS = 100
@@ -74,6 +74,20 @@ def _other_lines(text: Column, cut: Column) -> Column:
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut), lambda i: F.get(lines, i)), ""))[0]
 
 
+@tidy
+def _later_copies(texts: DataFrame, least: int) -> DataFrame:
+    """(doc, version, cut): places of the lines to remove from each text that has any."""
+    passages = staged(_passages(texts, least), "passages")
+    repeated = staged(passages.groupBy("hash").count().filter("count > 1").withColumn(
+        "frequent", F.col("count") * FREQUENT > passages.count()).drop("count"), "repeated-hashes")
+    common = staged(_joined_by_hash(passages, repeated), "repeated-passages")
+    first = common.groupBy("hash", "frequent").agg(F.min(F.struct("doc", "version", "at")).alias("first"))
+    later = _joined_by_hash(common.drop("frequent"), first).filter(
+        "NOT (doc <=> first.doc AND version = first.version AND at = first.at)")
+    return later.select("doc", "version", F.explode(F.expr("sequence(at, at + lines - 1)")).alias("at")).groupBy(
+        "doc", "version").agg(F.collect_set("at").alias("cut"))
+
+
 def remove_repeated_lines(docs: DataFrame, least: int = LEAST_CHARACTERS,
                           key: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows and columns of `docs`, with later copies of repeated runs cut from the text.
@@ -82,21 +96,12 @@ def remove_repeated_lines(docs: DataFrame, least: int = LEAST_CHARACTERS,
     by key and then by position, stays, so exact copies of a document lose all their text. A copy may
     overlap the first place: of a line repeated many times in a row, one stays. Null and empty texts stay
     as they are; texts that lose lines lose white space at their start too. Rows that repeat both key and
-    text count as one document.
+    text count as one document. Other columns, whatever their names, pass through unchanged.
     """
-    texts = docs.filter(F.length(text) >= least - 1).select(
-        F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    passages = staged(_passages(texts, least), "passages")
-    repeated = staged(passages.groupBy("hash").count().filter("count > 1").withColumn(
-        "frequent", F.col("count") * FREQUENT > passages.count()).drop("count"), "repeated-hashes")
-    common = staged(_joined_by_hash(passages, repeated), "repeated-passages")
-    first = common.groupBy("hash", "frequent").agg(F.min(F.struct("doc", "version", "at")).alias("first"))
-    later = _joined_by_hash(common.drop("frequent"), first).filter(
-        "NOT (doc <=> first.doc AND version = first.version AND at = first.at)")
-    cut = later.select("doc", "version", F.explode(F.expr("sequence(at, at + lines - 1)")).alias("at")).groupBy(
-        "doc", "version").agg(F.collect_set("at").alias("_cut"))
-    joined = docs.withColumns({"_text": F.col(text), "_version": F.xxhash64(text)}).join(
-        cut.withColumnsRenamed({"doc": "_doc", "version": "_cut_version"}),
-        F.col(key).eqNullSafe(F.col("_doc")) & (F.col("_version") == F.col("_cut_version")), "left")
-    return joined.withColumn(text, F.when(F.col("_cut").isNull(), F.col("_text")).otherwise(
-        _other_lines(F.col("_text"), F.col("_cut")))).select(docs.columns)
+    cut = _later_copies(docs.filter(F.length(text) >= least - 1).select(
+        F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text")), least)
+    rows = docs.select(F.struct("*").alias("row")).select(
+        "row", F.xxhash64(f"row.{text}").alias("own"), F.col(f"row.{text}").alias("text"))
+    joined = rows.join(cut, F.col(f"row.{key}").eqNullSafe(F.col("doc")) & (F.col("own") == F.col("version")), "left")
+    left = F.when(F.col("cut").isNull(), F.col("text")).otherwise(_other_lines(F.col("text"), F.col("cut")))
+    return joined.select(*[(left if c == text else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

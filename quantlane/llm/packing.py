@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantlane.llm.tables import staged
+from quantlane.llm.tables import staged, unused_name
 from quantlane.llm.word_ids import load_word_ids
 
 CAPACITY = 4096
@@ -117,7 +117,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length",
     pieces = pieces.drop("sequence_id", "offset")
     placed = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"),
                            F.lit(0).cast("long").alias("offset"))
-    schema = placed.select("*", F.lit(0).cast("long").alias("_excess")).schema
+    excess = unused_name(placed, "excess")
+    schema = placed.select("*", F.lit(0).cast("long").alias(excess)).schema
 
     def packed_in_round(df: DataFrame, turn: int) -> DataFrame:
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +129,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length",
             lengths = table.column(length).to_numpy().astype(np.int64)
             bins, places = best_fit_decreasing(lengths, capacity)
             first = (turn << 56) + (TaskContext.get().partitionId() << 32)
-            excess = bins.max() + 1 - least_bins(lengths, capacity)
+            above = bins.max() + 1 - least_bins(lengths, capacity)
             for name, values in (("sequence_id", first + bins), ("offset", places),
-                                 ("_excess", np.full(len(bins), excess))):
+                                 (excess, np.full(len(bins), above))):
                 table = table.append_column(name, pa.array(values))
             yield from table.to_batches()
 
@@ -139,7 +140,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length",
 
     done = packed_in_round(pieces, 0)
     for turn in range(1, EXCHANGES + 1):
-        above = done.filter("_excess > 0")
+        above = done.filter(F.col(excess) > 0)
         partition = F.shiftright("sequence_id", 32)
         before = above.groupBy(partition).agg(F.countDistinct("sequence_id").alias("n")).agg(
             F.count("*"), F.sum("n")).first()
@@ -148,5 +149,5 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length",
         again = packed_in_round(above.select(pieces.columns), turn)
         if again.select("sequence_id").distinct().count() >= before[1]:
             break
-        done = done.filter("_excess = 0").unionByName(again)
-    return done.drop("_excess")
+        done = done.filter(F.col(excess) == 0).unionByName(again)
+    return done.drop(excess)

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quantlane.llm.double_array import DEAD, ROOT, DoubleArrayTrie
-from quantlane.llm.tables import staged
+from quantlane.llm.tables import staged, tidy
 from quantlane.llm.text_slices import text_slices
 
 #: Bytes of text that are cut into words and counted together.
-TEXT_AT_ONCE = 8_000_000
+TEXT_AT_ONCE = 4_000_000
 #: Words and pairs that tasks hold at once; more make more passes over the texts.
 WORDS_AT_ONCE = 4_000_000
 PAIRS_AT_ONCE = 4_000_000
@@ -35,112 +35,117 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of all texts, A-Z lowered, and whether each one opens a new piece of text.
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words of all texts, A-Z lowered; whether each opens a new piece of text; and its text's place.
 
     Spaces and tabs end words; the marks ``.,;:!?`` and line breaks end pieces, as texts do.
     """
-    texts = pa.concat_arrays([texts.cast(pa.large_string())])
+    texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
     kinds = _KINDS[data]
     inside = kinds == 0
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1]
-    edges = np.zeros(len(data) + 1, dtype=bool)
-    edges[offsets - offsets[0]] = True
-    opens |= inside & edges[:-1]
-    starts = np.flatnonzero(opens)
+    opens = np.append(True, ~inside[:-1])[:len(data)]
+    opens[offsets[:-1][offsets[:-1] < len(data)]] = True
+    starts = np.flatnonzero(opens & inside)
     if not len(starts):
-        return pa.array([], pa.string()), np.zeros(0, dtype=bool)
-    pieces = np.cumsum((kinds == _BREAK) | edges[:-1], dtype=np.int32)[starts]
+        return pa.array([], pa.string()), np.zeros(0, dtype=bool), np.zeros(0, dtype=np.int64)
+    places = np.searchsorted(offsets, starts, side="right") - 1
+    breaks = np.add.reduceat(kinds == _BREAK, starts) > 0
     ends = np.cumsum(np.add.reduceat(inside, starts, dtype=np.int32), dtype=np.int32)
     words = pa.Array.from_buffers(pa.string(), len(starts), [
         None, pa.py_buffer(np.append(np.int32(0), ends)), pa.py_buffer(_LOWER[data[inside]])])
-    return words, np.append(True, pieces[1:] != pieces[:-1])
+    return words, np.append(True, breaks[:-1] | (places[1:] != places[:-1])), places
 
 
-def _coded(docs: DataFrame) -> DataFrame:
-    """(lang, words, counts, codes): parts of the texts of one language as places in a list of their words.
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Parts of the batches whose texts have one language and a bounded size."""
+    for batch in batches:
+        for lang in batch.column("lang").unique():
+            rows = batch.filter(pc.equal(batch.column("lang"), lang))
+            start = 0
+            for texts in text_slices(rows.column("text"), TEXT_AT_ONCE):
+                yield lang.as_py(), rows.slice(start, len(texts))
+                start += len(texts)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, rows in _by_language(batches):
+        words = cut_words(rows.column("text"))[0].dictionary_encode()
+        counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(lang, len(counts)), words.dictionary, pa.array(counts)], names=["lang", "word", "n"])
+
+
+def _numbered(docs: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(numbers) of every text's words, and (number, lang, word, f) of the frequent words.
 
-    `codes` packs 32-bit integers, with -1 between pieces of text.
+    `numbers` packs 32-bit integers, 0 for rare words and between pieces of text. With more words than tasks
+    should hold, each pass fills in those of one block.
     """
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch.column("lang")
-            for lang in langs.unique():
-                for texts in text_slices(batch.column("text").filter(pc.equal(langs, lang)), TEXT_AT_ONCE):
-                    words, opens = cut_words(texts)
-                    words = words.dictionary_encode()
-                    codes = words.indices.to_numpy()
-                    counts = np.bincount(codes, minlength=len(words.dictionary))
-                    codes = np.insert(codes, np.flatnonzero(opens), -1)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang.as_py()]), pa.array([words.dictionary], pa.list_(pa.string())),
-                         pa.array([counts], pa.list_(pa.int64())), pa.array([codes.tobytes()])],
-                        names=["lang", "words", "counts", "codes"])
-
-    return docs.mapInArrow(code, "lang string, words array<string>, counts array<long>, codes binary")
-
-
-def _numbered(coded: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`coded` with the numbers of its frequent words in `numbers`, 0 for others, and (number, lang, word, f)."""
     blocks = max(1, -(-frequent.count() // WORDS_AT_ONCE))
-    coded = coded.withColumn("numbers", F.expr("array_repeat(0, size(words))"))
     names, first = None, 1
+    docs = docs.withColumn("numbers", F.lit(None).cast("binary"))
     for block in range(blocks):
         known = frequent.filter(F.pmod(F.xxhash64("lang", "word"), F.lit(blocks)) == block).toArrow()
-        numbered = coded.sparkSession.createDataFrame(known.append_column(
-            "number", pa.array(np.arange(first, first + len(known), dtype=np.int64))))
-        names = staged(numbered if names is None else names.unionByName(numbered), "numbered-words")
-        coded = coded.mapInArrow(_adding_numbers(known, first), coded.schema)
-        if blocks > 1:
-            coded = staged(coded, "numbered-texts")
+        numbers = pa.array(np.arange(first, first + len(known), dtype=np.int64))
+        block_names = docs.sparkSession.createDataFrame(known.append_column("number", numbers))
+        names = staged(block_names if names is None else names.unionByName(block_names), "numbered-words")
+        columns = ["lang", "text", "numbers"] if block < blocks - 1 else ["numbers"]
+        docs = staged(docs.mapInArrow(_adding_numbers(known, first, columns), docs.select(columns).schema),
+                      "numbered-texts")
         first += len(known)
-    return coded, names
+    return docs, names
 
 
-def _adding_numbers(known: pa.Table, first: int):
-    # No word holds a tab, so language and word make one key.
-    keys = pc.binary_join_element_wise(known["lang"], known["word"], "\t").combine_chunks()
+def _adding_numbers(known: pa.Table, first: int, columns: list[str]):
+    known = {lang.as_py(): (known["word"].filter(chosen := pc.equal(known["lang"], lang)).combine_chunks(),
+                            np.append(np.flatnonzero(chosen.to_numpy()) + first, 0).astype(np.int32))
+             for lang in known["lang"].unique()}
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = {name: batch.column(name) for name in batch.schema.names}
-            words = columns["words"].flatten()
-            langs = pc.take(columns["lang"], pc.list_parent_indices(columns["words"]))
-            found = pc.index_in(pc.binary_join_element_wise(langs, words, "\t"), value_set=keys)
-            numbers = pc.coalesce(pc.add(found, pa.scalar(first, pa.int32())), columns["numbers"].flatten())
-            offsets = np.append(0, np.cumsum(pc.list_value_length(columns["words"]).to_numpy()))
-            columns["numbers"] = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), numbers)
-            yield pa.RecordBatch.from_pydict(columns)
+        for lang, rows in _by_language(batches):
+            words, opens, places = cut_words(rows.column("text"))
+            words = words.dictionary_encode()
+            names, numbers = known.get(lang, (pa.array([], pa.string()), np.zeros(1, dtype=np.int32)))
+            found = pc.fill_null(pc.index_in(words.dictionary, value_set=names), -1).to_numpy()
+            found = np.insert(numbers[found][words.indices.to_numpy()], np.flatnonzero(opens), np.int32(0))
+            before = rows.column("numbers")
+            if before.null_count < len(before):
+                found = found | np.frombuffer(b"".join(before.to_pylist()), dtype=np.int32)
+            sizes = np.bincount(places, minlength=len(rows)) + np.bincount(places, opens, len(rows)).astype(np.int64)
+            packed = pa.Array.from_buffers(pa.binary(), len(rows), [
+                None, pa.py_buffer(np.append(0, 4 * np.cumsum(sizes)).astype(np.int32)), pa.py_buffer(found)])
+            yield pa.RecordBatch.from_pydict({x: packed if x == "numbers" else rows.column(x) for x in columns})
 
     return add
 
 
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The word numbers at all positions of each part, with 0 for rare words and between pieces."""
+    """The word numbers at all positions of many texts, one after another."""
     for batch in batches:
-        for numbers, codes in zip(batch.column("numbers"), batch.column("codes"), strict=True):
-            # The last entry is what code -1 finds.
-            numbers = np.append(numbers.values.to_numpy(zero_copy_only=False), 0)
-            yield numbers[np.frombuffer(codes.as_buffer(), dtype=np.int32)].astype(np.int64)
+        for packed in text_slices(batch.column("numbers"), TEXT_AT_ONCE):
+            offsets = np.frombuffer(packed.buffers()[1], dtype=np.int32)[packed.offset:packed.offset + len(packed) + 1]
+            if offsets[-1] > offsets[0]:
+                yield np.frombuffer(packed.buffers()[2], dtype=np.int32)[
+                    offsets[0] // 4:offsets[-1] // 4].astype(np.int64)
 
 
-def _frequent_pairs(coded: DataFrame, least: int) -> DataFrame:
+def _frequent_pairs(numbered: DataFrame, least: int) -> DataFrame:
     """(first, second, f) of word numbers next to each other."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in _positions(batches):
             pairs, counts = np.unique((at[:-1] << 32 | at[1:])[(at[:-1] > 0) & (at[1:] > 0)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
 
-    found = coded.select("numbers", "codes").mapInArrow(count, "pair long, n long")
+    found = numbered.mapInArrow(count, "pair long, n long")
     return found.groupBy("pair").agg(F.sum("n").alias("f")).filter(F.col("f") >= least).select(
         F.shiftright("pair", 32).alias("first"), F.expr("pair & 4294967295").alias("second"), "f")
 
 
-def _frequent_triples(coded: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
+def _frequent_triples(numbered: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
     """(first, second, third, f) of word numbers in a row, by way of the pairs within them.
 
     With more pairs than tasks should hold, each pass counts the triples around some of the middle words.
@@ -151,7 +156,7 @@ def _frequent_triples(coded: DataFrame, pairs: DataFrame, least: int) -> DataFra
         around = pairs.filter((F.col("first") % passes == turn) | (F.col("second") % passes == turn))
         trie = DoubleArrayTrie(np.column_stack([
             x.to_numpy() for x in around.select("first", "second").toArrow().columns]))
-        found = coded.select("numbers", "codes").mapInArrow(
+        found = numbered.mapInArrow(
             _counting_triples(trie, passes, turn), "first long, second long, third long, n long")
         counted = found if counted is None else counted.unionByName(found)
     return counted.groupBy("first", "second", "third").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
@@ -180,6 +185,7 @@ def _cut(words: int, left: str, right: str) -> Column:
                   f"'l', {left}, 'r', {right})")
 
 
+@tidy
 def collocations(docs: DataFrame, least: int = 10, share: int = 50, top: int = 2000,
                  text: str = "text", lang: str = "lang") -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): the phrases of two or three words that belong together most.
@@ -193,12 +199,11 @@ def collocations(docs: DataFrame, least: int = 10, share: int = 50, top: int = 2
     """
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                        F.coalesce(text, F.lit("")).alias("text"))
-    coded = staged(_coded(docs), "coded-texts")
-    counts = staged(coded.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("x")).groupBy(
-        "lang", F.col("x.words").alias("word")).agg(F.sum("x.counts").alias("f")), "word-counts")
-    coded, words = _numbered(coded, counts.filter(F.col("f") >= least))
-    pairs = staged(_frequent_pairs(coded, least), "frequent-pairs")
-    triples = staged(_frequent_triples(coded, pairs, least), "frequent-triples")
+    counts = staged(docs.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(
+        F.sum("n").alias("f")), "word-counts")
+    numbered, words = _numbered(docs, counts.filter(F.col("f") >= least))
+    pairs = staged(_frequent_pairs(numbered, least), "frequent-pairs")
+    triples = staged(_frequent_triples(numbered, pairs, least), "frequent-triples")
 
     def word(place: str) -> DataFrame:
         return words.select(F.col("number").alias(place), "lang", F.col("word").alias(f"{place}_word"),

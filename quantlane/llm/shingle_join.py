@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quantlane.llm.components import components
-from quantlane.llm.tables import staged
+from quantlane.llm.tables import staged, tidy
 
 #: Sets that share a combination and are still paired one by one.
 PAIRED = 32
@@ -221,9 +221,12 @@ def _family_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         nodes = table["node"].to_numpy()
         return pa.table({"a": nodes, "b": nodes[label]})
 
+    # Dealt by block pair, so that the blocks of one large family spread over all tasks.
+    dealt = dealt.repartition("component", "low", "high")
     return _fewer_links(dealt.groupBy("component", "low", "high").applyInArrow(connect, "a long, b long"))
 
 
+@tidy
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
                       key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id) of every document.

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +23,10 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/quantlane/llm/{name}-{uuid.uuid4().hex}"
 
 
+#: Folders that `staged` has written for the innermost running operator marked `tidy`.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """The same rows, written once to a new folder under the shared folder and read back.
 
@@ -27,9 +34,46 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
+    if _made.get() is not None:
+        _made.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Makes an operator stage its result and then remove the tables that its own steps staged."""
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        made: list[str] = []
+        token = _made.set(made)
+        try:
+            result = staged(operator(*args, **kwargs), operator.__name__.strip("_"))
+            kept = made.pop()
+        finally:
+            _made.reset(token)
+            _remove(made)
+        if _made.get() is not None:
+            _made.get().append(kept)
+        return result
+
+    return run
+
+
+def _remove(folders: list[str]) -> None:
+    """Remove folders that this run has made, on whatever store they lie."""
+    spark = SparkSession.getActiveSession()
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores added as long as the table has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def tokenizer_file(name: str) -> str:
     """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

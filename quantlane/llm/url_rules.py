@@ -70,7 +70,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
     `rules` has columns rule and verdict. The longest rule that fits a url decides, ties going to the
     greater text; urls that no rule fits get a null rule and the verdict `default`. A null url or one
     without `://` has an empty host and fits no rule. Equal rules count once. Input columns called
-    host, path, rule or verdict are replaced. No rules or no pages need no special care.
+    host, path, rule or verdict are replaced; others pass through unchanged. No rules or no pages need no special care.
     """
     pages = pages.drop("host", "path", "rule", "verdict").withColumns(
         {"host": url_host(url), "path": url_path(url)})
@@ -92,5 +92,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
     judged = swept.filter("host IS NOT NULL AND top.rule IS NOT NULL").groupBy("host", "path").agg(
         F.max(F.struct(F.length("top.rule").alias("size"), "top.rule", "top.verdict")).alias("best"))
     return pages.join(judged, ["host", "path"], "left").select(
-        *[pages[c] for c in pages.columns], F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+        *[pages[c] for c in pages.columns], judged["best"]["rule"].alias("rule"),
+        F.coalesce(judged["best"]["verdict"], F.lit(default)).alias("verdict"))

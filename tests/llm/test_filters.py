@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_one_of_near_copies
 from quantlane.llm import queries, shingle_join
 from quantlane.llm.line_dedup import remove_repeated_lines
+from quantlane.llm.packing import pack
+from quantlane.llm.tables import staged, tidy
 from quantlane.llm.toxicity import ToxicityModel
 from quantlane.llm.url_rules import judge_urls
 
@@ -173,3 +175,26 @@ def test_classifiers_hold_on_labels_they_have_not_seen(spark, data_root, job, la
         "held_out").select("predicted", label, "score").toPandas()
     assert len(rows) > 500 and rows["score"].between(0, 1).all()
     assert np.mean(rows["predicted"] == rows[label]) >= least
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["row", "own", "cut", "doc", "version", "best", "excess", "length"]
+    docs = spark.createDataFrame([(1, RUN * 2, "http://a.b/c", *range(8)), (2, RUN * 2, None, *range(8))],
+                                 "doc_id long, text string, url string, " + ", ".join(f"{n} int" for n in names))
+    rules = spark.createDataFrame([("b/", "block")], "rule string, verdict string")
+    for found in (remove_repeated_lines(docs), judge_urls(docs, rules), pack(docs.withColumn("length", F.lit(9)))):
+        assert [r[:7] for r in found.select(*names).collect()] == [tuple(range(7))] * 2
+
+
+def test_only_the_result_of_a_tidy_operator_stays(spark):
+    seen = []
+
+    @tidy
+    def doubled(rows):
+        seen.append(staged(rows, "step"))
+        return seen[0].union(seen[0])
+
+    result = doubled(spark.range(3))
+    assert result.count() == 6
+    with pytest.raises(Exception, match="FILE_NOT_EXIST|PATH_NOT_FOUND|does not exist"):
+        seen[0].collect()
