@@ -74,7 +74,7 @@ class DoubleArrayTrie:
             slots = np.repeat(tried, sizes) + digits[left]
             free = np.logical_and.reduceat(self.check[slots] == _FREE, row_starts)
             # Where several parents want a slot, the last one claims it; a parent needs all its slots.
-            claims = np.full(len(self.check), _FREE, dtype=np.int64)
+            claims = np.full(len(self.check), _FREE, dtype=np.int32)
             wanted = np.repeat(free, sizes)
             claims[slots[wanted]] = owner[left][wanted]
             won = free & np.logical_and.reduceat(claims[slots] == owner[left], row_starts)

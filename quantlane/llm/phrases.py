@@ -9,6 +9,7 @@ positions that reach accepting states are counted; Spark adds up the counts of a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from quantlane.llm.text_slices import text_slices
 #: Bytes of text that are cut into words and counted together.
 TEXT_AT_ONCE = 4_000_000
 #: Words and pairs that tasks hold at once; more make more passes over the texts.
-WORDS_AT_ONCE = 4_000_000
-PAIRS_AT_ONCE = 4_000_000
+WORDS_AT_ONCE = 1_000_000
+PAIRS_AT_ONCE = 500_000
 
 _BLANK, _BREAK = 1, 2
 _KINDS = np.zeros(256, dtype=np.uint8)
@@ -150,16 +151,19 @@ def _frequent_triples(numbered: DataFrame, pairs: DataFrame, least: int) -> Data
 
     With more pairs than tasks should hold, each pass counts the triples around some of the middle words.
     """
-    passes = max(1, -(-2 * pairs.count() // PAIRS_AT_ONCE)) if pairs.count() > PAIRS_AT_ONCE else 1
-    counted = None
+    count = pairs.count()
+    passes = -(-2 * count // PAIRS_AT_ONCE) if count > PAIRS_AT_ONCE else 1
+    tables = []
     for turn in range(passes):
         around = pairs.filter((F.col("first") % passes == turn) | (F.col("second") % passes == turn))
         trie = DoubleArrayTrie(np.column_stack([
             x.to_numpy() for x in around.select("first", "second").toArrow().columns]))
         found = numbered.mapInArrow(
             _counting_triples(trie, passes, turn), "first long, second long, third long, n long")
-        counted = found if counted is None else counted.unionByName(found)
-    return counted.groupBy("first", "second", "third").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
+        # Written in every pass, so that the driver holds one trie at a time.
+        tables.append(staged(found.groupBy("first", "second", "third").agg(F.sum("n").alias("f")).filter(
+            F.col("f") >= least), "frequent-triples"))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def _counting_triples(trie: DoubleArrayTrie, passes: int, turn: int):
@@ -203,7 +207,7 @@ def collocations(docs: DataFrame, least: int = 10, share: int = 50, top: int = 2
         F.sum("n").alias("f")), "word-counts")
     numbered, words = _numbered(docs, counts.filter(F.col("f") >= least))
     pairs = staged(_frequent_pairs(numbered, least), "frequent-pairs")
-    triples = staged(_frequent_triples(numbered, pairs, least), "frequent-triples")
+    triples = _frequent_triples(numbered, pairs, least)
 
     def word(place: str) -> DataFrame:
         return words.select(F.col("number").alias(place), "lang", F.col("word").alias(f"{place}_word"),
