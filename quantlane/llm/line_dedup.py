@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantlane.llm.tables import staged, tidy
+from quantlane.llm.tables import discard, staged, tidy
 
 #: Characters that a repeated run must have to be removed.
 LEAST_CHARACTERS = 100
@@ -81,6 +81,7 @@ def _later_copies(texts: DataFrame, least: int) -> DataFrame:
     repeated = staged(passages.groupBy("hash").count().filter("count > 1").withColumn(
         "frequent", F.col("count") * FREQUENT > passages.count()).drop("count"), "repeated-hashes")
     common = staged(_joined_by_hash(passages, repeated), "repeated-passages")
+    discard("passages")
     first = common.groupBy("hash", "frequent").agg(F.min(F.struct("doc", "version", "at")).alias("first"))
     later = _joined_by_hash(common.drop("frequent"), first).filter(
         "NOT (doc <=> first.doc AND version = first.version AND at = first.at)")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quantlane.llm.components import components
-from quantlane.llm.tables import staged, tidy
+from quantlane.llm.tables import discard, staged, tidy
 
 #: Sets that share a combination and are still paired one by one.
 PAIRED = 32
@@ -256,13 +256,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     holders = keyed.groupBy("key").agg(
         F.count("*").alias("holders"), F.min("node").alias("first"), F.max("node").alias("last"))
     shared = staged(keyed.join(holders.filter("first != last").drop("last"), "key"), "shared-combinations")
+    profiles = staged(profiles.drop("keys"), "shingle-counts")
+    discard("shingle-profiles")
     needed = profiles.join(shared.select("node").distinct(), "node", "left_semi")
     # One document stands for each set; the text may lie in other documents with the same key too.
     keys = needed.groupBy("node").agg(F.min("doc").alias("doc"), F.max(F.col("doc").isNull()).alias("none"))
     texts = docs.join(keys.select("doc").union(keys.filter("none").select(F.lit(None).cast("long"))).distinct()
                       .withColumnRenamed("doc", "wanted"), F.col("doc").eqNullSafe(F.col("wanted")), "left_semi")
     sets = staged(_sets(texts, words), "shingle-sets")
-    links = _paired_links(shared, sets, percent).unionByName(_family_links(shared, sets, percent))
+    links = staged(_paired_links(shared, sets, percent), "paired-links")
+    links = staged(links.unionByName(_family_links(shared, sets, percent)), "shingle-links")
+    for name in ("families", "shingle-sets"):
+        discard(name)
     nodes = profiles.filter("n_shingles > 0").groupBy("node").agg(F.min("doc").alias("least"))
     connected = nodes.join(components(links), "node", "left").select(
         "node", "least", F.coalesce("component", "node").alias("component"))

@@ -58,12 +58,22 @@ def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def discard(name: str) -> None:
+    """Remove the tables that the running `tidy` operator has staged under a name and needs no more."""
+    made = _made.get() or []
+    done = [x for x in made if os.path.basename(x).rpartition("-")[0] == name]
+    made[:] = [x for x in made if x not in done]
+    _remove(done)
+
+
 def _remove(folders: list[str]) -> None:
     """Remove folders that this run has made, on whatever store they lie."""
-    spark = SparkSession.getActiveSession()
+    jvm, context = SparkSession.getActiveSession()._jvm, SparkSession.getActiveSession().sparkContext
     for folder in folders:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    # Spark removes the shuffle files of finished steps when their plans are collected as garbage.
+    jvm.System.gc()
 
 
 def unused_name(df: DataFrame, name: str) -> str:
