@@ -87,20 +87,27 @@ def _floored(S, K, t, v, call, value, floor):
     )
 
 
+def with_premium(df: DataFrame, name: str, spot, strike, t, r, sigma, is_call,
+                 floor: float = config.PRICE_FLOOR) -> DataFrame:
+    """``df`` with the premium of :func:`premium` as a column.
+
+    One projection per value that later steps use several times keeps the
+    formulas in compiled code, which matters where many rows are priced.
+    """
+    given = {"_S": _col(spot), "_K": _col(strike).cast("double"), "_t": _col(t), "_r": _col(r), "_v": _col(sigma),
+             "_call": _col(is_call)}
+    S, K, t, r, v, call = (F.col(c) for c in given)
+    priced = df.withColumns(given).withColumn("_d1", _d1(S, K, t, r, v))
+    priced = priced.withColumn("_d2", F.col("_d1") - v * F.sqrt(t))
+    value = _black_scholes(S, K, t, r, call, F.col("_d1"), F.col("_d2"))
+    return priced.withColumn(name, _floored(S, K, t, v, call, value, floor)).drop(*given, "_d1", "_d2")
+
+
 def price_options(specs: DataFrame, floor: float = config.PRICE_FLOOR) -> DataFrame:
     """spec_id, is_call, premium. Only option_type exactly 'CE' is a call."""
-    priced = specs.select(
-        "spec_id",
-        F.coalesce(F.col("option_type") == "CE", F.lit(False)).alias("is_call"),
-        F.col("spot").alias("S"), F.col("strike").cast("double").alias("K"),
-        F.col("time_to_expiry").alias("t"), F.col("risk_free_rate").alias("r"), F.col("sigma").alias("v"),
-    )
-    S, K, t, r, v, call = (F.col(c) for c in ("S", "K", "t", "r", "v", "is_call"))
-    # One projection per value that later steps use several times keeps the formulas in compiled code.
-    priced = priced.withColumn("d1", _d1(S, K, t, r, v))
-    priced = priced.withColumn("d2", F.col("d1") - v * F.sqrt(t))
-    value = _black_scholes(S, K, t, r, call, F.col("d1"), F.col("d2"))
-    return priced.select("spec_id", "is_call", _floored(S, K, t, v, call, value, floor).alias("premium"))
+    specs = specs.withColumn("is_call", F.coalesce(F.col("option_type") == "CE", F.lit(False)))
+    return with_premium(specs, "premium", "spot", "strike", "time_to_expiry", "risk_free_rate", "sigma", "is_call",
+                        floor).select("spec_id", "is_call", "premium")
 
 
 # --- fees and sizing ----------------------------------------------------------
@@ -108,9 +115,14 @@ def price_options(specs: DataFrame, floor: float = config.PRICE_FLOOR) -> DataFr
 def trade_costs(entry_price, lot_size, lots, move) -> dict[str, Column]:
     """Round-trip turnover, the six charges and profit for ``lots`` lots at a ``move`` gain."""
     p, lot, n, m = (_col(x) for x in (entry_price, lot_size, lots, move))
-    qty = n.cast("long") * lot.cast("long")
-    buy = p * qty
-    sell = (p * (F.lit(1.0) + m)) * qty
+    return round_trip_costs(p, p * (F.lit(1.0) + m), n.cast("long") * lot.cast("long"))
+
+
+def round_trip_costs(buy_price, sell_price, quantity) -> dict[str, Column]:
+    """Turnover, the six charges and profit of ``quantity`` bought at one price and sold at another."""
+    qty = _col(quantity)
+    buy = _col(buy_price) * qty
+    sell = _col(sell_price) * qty
     turnover = buy + sell
     gross = sell - buy
     brokerage = F.lit(config.BROKERAGE)

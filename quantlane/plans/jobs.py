@@ -21,7 +21,7 @@ from quantlane.operators import gates, options, resample
 from quantlane.operators import indicators as ind
 from quantlane.operators.smoothing import ewm, with_smoothed_indicators
 from quantlane.plans import features as feat
-from quantlane.plans import models, signals, snapshots
+from quantlane.plans import bar_checks, models, outcomes, signals, snapshots
 from quantlane.plans import universe as universe_plan
 from quantlane.plans.snapshots import vwap_distance_snapshot as _vwap_snapshot
 from quantlane.sources import bars as bar_source
@@ -496,3 +496,46 @@ def direction_model_eval_by_session(spark: SparkSession, data_dir: str) -> DataF
 def tick_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """symbol, session_date, n_prints, n_late, delay percentiles, late_share of the trade prints."""
     return ticks.arrival_report(read_table(spark, data_dir, "ticks"))
+
+
+# --- signals and scores against later prices ------------------------------------
+
+def past_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score that passes all gates, with its contract, unrounded premium and quantity, stored once."""
+    path = os.path.join(session.job_dir(spark, "past_signals", data_dir), "signals")
+    found = _evaluated(spark, data_dir).where(F.col("status") == "signal").select(
+        "score_id", "run_id", "run_ts", "symbol", "strike", "option_type", "sigma", "premium",
+        F.col("execution_plan.required_qty").alias("required_qty"))
+    return universe_plan.materialise(spark, found, path)
+
+
+def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """score_id, run_id, symbol, outcome, exit_ts, exit_premium, net_profit of every past signal."""
+    bars = bar_source.clean_bars(raw_bars(spark, data_dir))
+    return outcomes.signal_outcomes(past_signals(spark, data_dir), bars)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """prob_pct, n_scores, n_matched, mean_prob_up, up_share, mean_forward_return."""
+    return outcomes.score_calibration(_scores(spark, data_dir), forward_return(spark, data_dir))
+
+
+# --- checks of bars ---------------------------------------------------------------
+
+def relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """symbol, ts, volume, n_earlier, usual_volume, relative_volume for every clean bar."""
+    return bar_checks.relative_volume(bar_source.clean_bars(raw_bars(spark, data_dir)))
+
+
+def bars_vs_ticks_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and session, how vendor bars differ from bars made from trade prints.
+
+    The bars that leave out prints or are short of volume are written under the
+    shared folder with both sources' values.
+    """
+    prints = resample.bars_resample(read_table(spark, data_dir, "ticks"))
+    base = session.job_dir(spark, "bars_vs_ticks", data_dir)
+    matched = universe_plan.materialise(spark, bar_checks.match_with_prints(
+        bar_source.clean_bars(raw_bars(spark, data_dir)), prints), os.path.join(base, "matched"))
+    universe_plan.materialise(spark, bar_checks.wrong_bars(matched), os.path.join(base, "wrong_bars"))
+    return bar_checks.bars_vs_prints_report(matched)

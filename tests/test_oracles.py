@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_frames_match, run_sql
 from quantlane.operators import gates_sql, indicators_sql, options_sql
-from quantlane.plans import jobs, signals_sql, snapshots_sql
+from quantlane.plans import bar_checks_sql, jobs, signals_sql, snapshots_sql
 from quantlane.sources import bars_sql, instruments_sql, ticks_sql
 
 CASES = [
@@ -47,6 +47,9 @@ CASES = [
     (jobs.available_symbols, instruments_sql.AVAILABLE_SYMBOLS_SQL, ["symbol"], 1e-9),
     (jobs.market_hours_filter, ticks_sql.MARKET_HOURS_FILTER_SQL, [], 1e-9),
     (jobs.bars_resample, ticks_sql.BARS_RESAMPLE_SQL, ["symbol", "ts"], 1e-9),
+    (jobs.relative_volume, bar_checks_sql.RELATIVE_VOLUME_SQL, ["symbol", "ts"], 1e-9),
+    (jobs.bars_vs_ticks_report, bar_checks_sql.BARS_VS_TICKS_REPORT_SQL, ["symbol", "session_date"], 1e-9),
+    (jobs.score_calibration, bar_checks_sql.SCORE_CALIBRATION_SQL, ["prob_pct"], 1e-9),
 ]
 
 
