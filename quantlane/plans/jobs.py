@@ -27,6 +27,7 @@ from quantlane.plans.snapshots import vwap_distance_snapshot as _vwap_snapshot
 from quantlane.sources import bars as bar_source
 from quantlane.sources import instruments, signal_payloads, ticks
 from quantlane.sources.tables import read_table
+from quantlane.sources.wide_downloads import read_wide_downloads
 from quantlane.sources.vol_index import vol_index_scan as _index_scan
 
 ORDER = feat.ORDER
@@ -191,6 +192,18 @@ def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_source.store_clean_bars(stored)
 
 
+def wide_downloads_ingest(spark: SparkSession, downloads: str) -> DataFrame:
+    """Clean bars of the wide CSV downloads in a folder: symbol, ts, session_date, prices and volume.
+
+    Rejected bars are written under the shared folder with their reason.
+    """
+    base = session.job_dir(spark, "wide_downloads", downloads)
+    bars = universe_plan.materialise(
+        spark, bar_source.assess_bars(read_wide_downloads(spark, downloads)), os.path.join(base, "bars"))
+    universe_plan.materialise(spark, bar_source.store_quarantine(bars), os.path.join(base, "quarantine"))
+    return bar_source.store_clean_bars(bars).drop("fetched_at")
+
+
 def bars_scan(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = 60, symbols=None) -> DataFrame:
     """Clean bars of a universe over a lookback ending at ``as_of`` (default: latest clean bar)."""
     return bar_source.bars_scan(raw_bars(spark, data_dir), as_of, lookback_days, symbols)

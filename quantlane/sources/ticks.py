@@ -31,6 +31,13 @@ def invalid_prints(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("reject_reason", print_reject_reason()).where(F.col("reject_reason").isNotNull())
 
 
+def is_late(minutes: int = config.BAR_MINUTES, lateness_minutes: int = config.TICK_LATENESS_MINUTES,
+            zone: str = config.EXCHANGE_ZONE) -> Column:
+    """Whether a raw print arrived more than ``lateness_minutes`` after its ``minutes``-wide bar window closed."""
+    window = floor_time(to_exchange_time("ts", zone), minutes)
+    return F.col("received_at") > to_instant(window + F.expr(f"INTERVAL {minutes + lateness_minutes} MINUTES"), zone)
+
+
 def arrival_report(ticks: DataFrame, minutes: int = config.BAR_MINUTES,
                    lateness_minutes: int = config.TICK_LATENESS_MINUTES,
                    zone: str = config.EXCHANGE_ZONE) -> DataFrame:
@@ -43,12 +50,11 @@ def arrival_report(ticks: DataFrame, minutes: int = config.BAR_MINUTES,
     spreads a heavily traded symbol over its sessions.
     """
     local = to_exchange_time("ts", zone)
-    window_end = floor_time(local, minutes) + F.expr(f"INTERVAL {minutes + lateness_minutes} MINUTES")
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6
     rows = ticks.select(
         "symbol", "tick_id",
         local.cast("date").alias("session_date"),
-        (F.col("received_at") > to_instant(window_end, zone)).alias("late"),
+        is_late(minutes, lateness_minutes, zone).alias("late"),
         delay.alias("delay_s"),
     ).repartition("symbol", "session_date").dropDuplicates(["symbol", "session_date", "tick_id"])
     return rows.groupBy("symbol", "session_date").agg(

@@ -25,7 +25,7 @@ from quantlane.session import cpu_partitions, ensure_checkpoint_dir, job_dir
 from quantlane.sources import bars as bar_source
 from quantlane.sources.tables import read_table, table_path
 from quantlane.sources.vol_index import vol_index_scan
-from quantlane.streaming.runner import file_stream, read_latest, run, write_version
+from quantlane.streaming.runner import Versions, file_stream, read_latest, run
 
 FEATURE_STREAM_COLUMNS = (
     "symbol", "ts", "close", "vix_close", "log_return", "atr_14", "rsi_14", "squeeze_factor", "obv_slope",
@@ -64,12 +64,12 @@ def start_feature_refresh(spark: SparkSession, source_dir: str, index: DataFrame
     """Stream downloads into the bar store and rebuild the feature table after every batch."""
     ensure_checkpoint_dir(spark)
     store = os.path.join(work_dir, "bar_store")
-    out = os.path.join(work_dir, "features")
+    out = Versions(os.path.join(work_dir, "features"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bar_source.upsert_store(spark, batch, store)
         clean = bar_source.store_clean_bars(bar_source.read_store(spark, store, cluster_by_symbol=True))
-        write_version(feat.build_features(clean, index).select(*FEATURE_STREAM_COLUMNS), out, batch_id)
+        out.write(feat.build_features(clean, index).select(*FEATURE_STREAM_COLUMNS), batch_id)
 
     return run(bars_source(spark, source_dir), handle, os.path.join(work_dir, "checkpoint_features"),
                "feature_refresh", available_now)
