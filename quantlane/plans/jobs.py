@@ -21,7 +21,7 @@ from quantlane.operators import gates, options, resample
 from quantlane.operators import indicators as ind
 from quantlane.operators.smoothing import ewm, with_smoothed_indicators
 from quantlane.plans import features as feat
-from quantlane.plans import bar_checks, models, outcomes, signals, snapshots
+from quantlane.plans import backfill, bar_checks, models, outcomes, signals, snapshots
 from quantlane.plans import universe as universe_plan
 from quantlane.plans.snapshots import vwap_distance_snapshot as _vwap_snapshot
 from quantlane.sources import bars as bar_source
@@ -483,6 +483,20 @@ def publish_signals(spark: SparkSession, data_dir: str, as_of=None, score_unlabe
     return payload
 
 
+def signal_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's status and ranked signal at every past refresh, keyed by run_id and symbol.
+
+    Each symbol gets one model per session, fitted on earlier sessions only; see
+    :mod:`quantlane.plans.backfill`.
+    """
+    base = session.job_dir(spark, "signal_backfill", data_dir)
+    table = feat.build_features(clean_bars(spark, data_dir), index_series(spark, data_dir), require_label=False)
+    table = universe_plan.materialise(spark, table, os.path.join(base, "features"))
+    scores = universe_plan.materialise(spark, backfill.score_sessions(table), os.path.join(base, "scores"))
+    replayed = backfill.replay_signals(table, scores, read_table(spark, data_dir, "instruments"))
+    return universe_plan.materialise(spark, replayed, os.path.join(base, "runs"))
+
+
 # --- bars built from trade prints ----------------------------------------------
 
 def tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
