@@ -173,6 +173,21 @@ def latest_clean_ts(bars: DataFrame) -> datetime | None:
     return bars.agg(F.max("ts")).first()[0]
 
 
+def newest_clean_ts(raw: DataFrame, zone: str = config.EXCHANGE_ZONE) -> datetime | None:
+    """Latest clean bar time in raw downloads, from the newest days that hold any clean bar.
+
+    A first pass reads only the time column. Then the last day's rows are cleaned, and more days only
+    if none of its bars is clean.
+    """
+    ends = raw.select(to_exchange_time("ts", zone).alias("ts")).agg(F.min("ts"), F.max("ts")).first()
+    days = 1
+    while ends[1] is not None:
+        found = latest_clean_ts(clean_bars(scan_window(raw, ends[1], days, zone=zone), zone))
+        if found is not None or ends[1] - timedelta(days=days) < ends[0]:
+            return found
+        days *= 8
+
+
 def scan_window(raw: DataFrame, as_of: datetime, lookback_days: int = config.LOOKBACK_DAYS,
                 symbols: list[str] | None = None, zone: str = config.EXCHANGE_ZONE) -> DataFrame:
     """Raw rows that can yield clean bars in ``(as_of - lookback, as_of]``.
@@ -194,7 +209,7 @@ def bars_scan(raw: DataFrame, as_of: datetime | None = None, lookback_days: int
               symbols: list[str] | None = None, zone: str = config.EXCHANGE_ZONE) -> DataFrame:
     """Clean bars of the listed symbols with ``as_of - lookback < ts <= as_of`` (wall clock)."""
     if as_of is None:
-        as_of = latest_clean_ts(clean_bars(raw, zone))
+        as_of = newest_clean_ts(raw, zone)
         if as_of is None:
             return clean_bars(raw, zone).where(F.lit(False)).drop("fetched_at")
     scanned = clean_bars(scan_window(raw, as_of, lookback_days, symbols, zone), zone)

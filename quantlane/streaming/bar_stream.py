@@ -80,18 +80,24 @@ def start_signal_refresh(spark: SparkSession, source_dir: str, index: DataFrame,
     """Stream downloads into the bar store and republish the signal snapshot after every batch.
 
     The snapshot is the batch job over the stored bars with ``as_of`` the
-    latest stored bar. With ``market_hours_only`` the snapshot is refreshed
-    only while the exchange is open (bars are stored at any time).
+    latest stored bar. With ``market_hours_only`` batches that come while the exchange
+    is closed refresh the snapshot only if they change the clean bars, so late bars
+    count and resent ones cost no model fits.
     """
     ensure_checkpoint_dir(spark)
     store = os.path.join(work_dir, "bar_store")
-    out = os.path.join(work_dir, "snapshot")
+    out = Versions(os.path.join(work_dir, "snapshot"))
+    published = Versions(os.path.join(work_dir, "published_bars"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bar_source.upsert_store(spark, batch, store)
-        if market_hours_only and not in_market_hours():
-            return
         clean = bar_source.store_clean_bars(bar_source.read_store(spark, store))
+        if market_hours_only:
+            digest = clean.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*clean.columns)).alias("digest"))
+            digest = spark.createDataFrame(digest.collect(), digest.schema)
+            before = read_latest(spark, published.base)
+            if before is not None and not in_market_hours() and before.first() == digest.first():
+                return
         as_of = bar_source.latest_clean_ts(clean)
         if as_of is None:
             return
@@ -102,10 +108,12 @@ def start_signal_refresh(spark: SparkSession, source_dir: str, index: DataFrame,
         universe = evaluate_universe(spark, lookback, index, instruments, run_dir, all_bars=clean)
         universe = materialise(spark, universe, os.path.join(run_dir, "universe"))
         status_of(universe).write.mode("overwrite").parquet(os.path.join(run_dir, "symbol_status"))
-        write_version(publish_payload(universe, as_of), out, batch_id)
+        out.write(publish_payload(universe, as_of), batch_id)
+        if market_hours_only:
+            published.write(digest, batch_id)
 
     return run(bars_source(spark, source_dir), handle, os.path.join(work_dir, "checkpoint_signals"),
-               "signal_refresh", available_now, )
+               "signal_refresh", available_now)
 
 
 # --- jobs over a folder of input tables ---------------------------------------

@@ -86,3 +86,22 @@ def test_scoring_unlabeled_bars_uses_the_newest_bar(spark, small_dir, scratch):
     assert old and set(new) == set(old)
     for symbol, ts in new.items():
         assert ts == last_bar[symbol] and old[symbol] < ts
+
+
+def test_late_bars_reach_the_snapshot_outside_market_hours(spark, small_dir, scratch, monkeypatch):
+    source, work = os.path.join(scratch, "source"), os.path.join(scratch, "work")
+    os.mkdir(source)
+    table = pq.read_table(os.path.join(small_dir, "bars.parquet")).sort_by("fetched_at")
+    half = table.num_rows // 2
+    index = vol_index_scan(read_table(spark, small_dir, "vol_index_bars"))
+    instruments = read_table(spark, small_dir, "instruments")
+    monkeypatch.setattr(bar_stream, "in_market_hours", lambda: False)
+    stamps = []
+    # The third file only sends the second one's bars again.
+    for i, part in enumerate((table.slice(0, half), table.slice(half), table.slice(half))):
+        pq.write_table(part, os.path.join(source, f"bars-{i}.parquet"))
+        bar_stream.start_signal_refresh(spark, source, index, instruments, work, market_hours_only=True)
+        stamps.append(sorted(os.listdir(os.path.join(work, "snapshot"))))
+    assert stamps[0] != stamps[1] == stamps[2]
+    last = read_latest(spark, os.path.join(work, "snapshot")).first()
+    assert last == jobs.publish_signals(spark, small_dir).first()
