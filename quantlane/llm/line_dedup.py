@@ -85,8 +85,10 @@ def _later_copies(texts: DataFrame, least: int) -> DataFrame:
     first = common.groupBy("hash", "frequent").agg(F.min(F.struct("doc", "version", "at")).alias("first"))
     later = _joined_by_hash(common.drop("frequent"), first).filter(
         "NOT (doc <=> first.doc AND version = first.version AND at = first.at)")
-    return later.select("doc", "version", F.explode(F.expr("sequence(at, at + lines - 1)")).alias("at")).groupBy(
-        "doc", "version").agg(F.collect_set("at").alias("cut"))
+    # A text has at most two such passages for each of its lines.
+    runs = later.groupBy("doc", "version").agg(F.collect_set(F.struct("at", "lines")).alias("runs"))
+    return runs.select("doc", "version", F.expr(
+        "array_distinct(flatten(transform(runs, x -> sequence(x.at, x.at + x.lines - 1))))").alias("cut"))
 
 
 def remove_repeated_lines(docs: DataFrame, least: int = LEAST_CHARACTERS,

@@ -213,7 +213,7 @@ def _family_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        (F.col("block") > F.col("other")).alias("side"), "node", "shingles")
+        (F.col("block") > F.col("other")).alias("side"), "node", "shingles", "blocks")
 
     def connect(table: pa.Table) -> pa.Table:
         packed = [np.frombuffer(x, dtype=np.uint64) for x in table["shingles"].to_pylist()]
@@ -221,9 +221,13 @@ def _family_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         nodes = table["node"].to_numpy()
         return pa.table({"a": nodes, "b": nodes[label]})
 
-    # Dealt by block pair, so that the blocks of one large family spread over all tasks.
-    dealt = dealt.repartition("component", "low", "high")
-    return _fewer_links(dealt.groupBy("component", "low", "high").applyInArrow(connect, "a long, b long"))
+    def connected(blocks: DataFrame) -> DataFrame:
+        return blocks.groupBy("component", "low", "high").applyInArrow(connect, "a long, b long")
+
+    # Most families are one block and stay where they are. The block pairs of larger ones are dealt anew, so
+    # that they spread over all tasks.
+    return _fewer_links(connected(dealt.filter("blocks = 1")).unionByName(
+        connected(dealt.filter("blocks > 1").repartition("component", "low", "high"))))
 
 
 @tidy
