@@ -148,6 +148,9 @@ def _paired_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         "a", "b", F.expr("key & 15").alias("kind")).count()
     # Pairs that also share combinations with many others meet in a family.
     pairs = pairs.filter(F.col("count") >= F.expr("kind & 7")).select("a", "b").distinct()
+    pairs = staged(pairs, "pairs")
+    nodes = staged(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "paired-nodes")
+    sets = sets.join(nodes, "node", "left_semi")
     pairs = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,8 +268,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     needed = profiles.join(shared.select("node").distinct(), "node", "left_semi")
     # One document stands for each set; the text may lie in other documents with the same key too.
     keys = needed.groupBy("node").agg(F.min("doc").alias("doc"), F.max(F.col("doc").isNull()).alias("none"))
-    texts = docs.join(keys.select("doc").union(keys.filter("none").select(F.lit(None).cast("long"))).distinct()
-                      .withColumnRenamed("doc", "wanted"), F.col("doc").eqNullSafe(F.col("wanted")), "left_semi")
+    # Written first, so that Spark sees when the keys are few enough to leave the texts where they are.
+    wanted = staged(keys.select(F.col("doc").alias("wanted")).union(
+        keys.filter("none").select(F.lit(None).cast("long"))).distinct(), "wanted-keys")
+    texts = docs.join(wanted, F.col("doc").eqNullSafe(F.col("wanted")), "left_semi")
     sets = staged(_sets(texts, words), "shingle-sets")
     links = staged(_paired_links(shared, sets, percent), "paired-links")
     links = staged(links.unionByName(_family_links(shared, sets, percent)), "shingle-links")
