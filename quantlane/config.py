@@ -48,7 +48,6 @@ BOOST_L2 = 20.0
 BOOST_MAX_DEPTH = 4
 BOOST_MIN_LEAF = 20
 BOOST_MAX_BINS = 255
-BOOST_SEED = 42
 
 # Signal gates.
 NOISE_LOW = 0.46
@@ -87,20 +86,6 @@ TICKER_SUFFIX = ".NS"
 # Index prefix: symbols starting with it are market indices.
 INDEX_PREFIX = "^"
 
-# Default universe when no instruments table is given:
-# (universe_pos, symbol, display_name, lot_size, strike_step).
-DEFAULT_INSTRUMENTS = (
-    (0, "^NSEI", "NIFTY", 25, 50),
-    (1, "^NSEBANK", "BANKNIFTY", 15, 100),
-    (2, "RELIANCE.NS", "RELIANCE", 250, None),
-    (3, "HDFCBANK.NS", "HDFCBANK", 550, None),
-    (4, "ICICIBANK.NS", "ICICIBANK", 700, None),
-    (5, "SBIN.NS", "SBIN", 1500, None),
-    (6, "INFY.NS", "INFY", 400, None),
-    (7, "TCS.NS", "TCS", 175, None),
-    (8, "ITC.NS", "ITC", 1600, None),
-)
-
 # Lateness rule for streamed trade prints: a print is dropped when it
 # arrives more than this many minutes after its bar window closes.
 TICK_LATENESS_MINUTES = 10

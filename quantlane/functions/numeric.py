@@ -44,11 +44,6 @@ def finite_or_null(c: Column | str) -> Column:
     return F.when(is_finite(x), x)
 
 
-def round_half_even(c: Column | str) -> Column:
-    """Nearest whole number, ties to even, as a double."""
-    return F.rint(_col(c))
-
-
 # Hart's double-precision rational approximation of the standard normal CDF,
 # as published by G. West, "Better approximations to cumulative normal
 # functions" (2005). Numerator and denominator coefficients, highest power first.

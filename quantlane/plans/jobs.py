@@ -181,7 +181,7 @@ def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw downloads into the bar store and return its clean bars.
 
     The store lives under the shared folder (``spark.checkpoint.dir``), keyed
-    by input folder; rerunning over the same input leaves it unchanged.
+    by input folder. It only grows: a rerun adds the same rows again, which changes nothing for readers.
     """
     session.ensure_checkpoint_dir(spark)
     store = session.job_dir(spark, "bar_store", data_dir)
