@@ -3,16 +3,24 @@
 Lags and windows count rows, not time: each symbol's bars are ordered by
 time and the previous row may lie in an earlier session. Only the VWAP
 resets, per calendar session date.
+
+Running sums can go on from stored values: ``resume`` then tells the first row
+of each symbol, which already holds its results from an earlier run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlane import config
 
 
+def step(x: Column, total: str, resume: Column | None) -> Column:
+    """What a row adds to a running sum: ``x``, or all of ``total`` where the row already holds it."""
+    return x if resume is None else F.when(resume, F.col(total)).otherwise(x)
+
+
 def series_window(order_by: tuple[str, ...] = ("ts",)):
     return Window.partitionBy("symbol").orderBy(*order_by)
 
@@ -58,11 +66,11 @@ def with_squeeze_factor(df: DataFrame) -> DataFrame:
     return df.withColumn("squeeze_factor", F.col("bb_std") / (F.col("bb_mid") + config.EPSILON))
 
 
-def with_obv(df: DataFrame, order_by=("ts",)) -> DataFrame:
+def with_obv(df: DataFrame, order_by=("ts",), resume: Column | None = None) -> DataFrame:
     """On-balance volume: running sum of ``sign(close change) * volume``, from 0."""
     w = series_window(order_by)
     sign = F.coalesce(F.signum(F.col("close") - F.lag("close").over(w)), F.lit(0.0))
-    return df.withColumn("obv", F.sum(sign * F.col("volume")).over(running(order_by)))
+    return df.withColumn("obv", F.sum(step(sign * F.col("volume"), "obv", resume)).over(running(order_by)))
 
 
 def with_obv_slope(df: DataFrame, lag: int = config.OBV_SLOPE_LAG, order_by=("ts",)) -> DataFrame:
@@ -70,17 +78,18 @@ def with_obv_slope(df: DataFrame, lag: int = config.OBV_SLOPE_LAG, order_by=("ts
     return df.withColumn("obv_slope", F.col("obv") - F.lag("obv", lag).over(series_window(order_by)))
 
 
-def with_session_vwap(df: DataFrame) -> DataFrame:
+def with_session_vwap(df: DataFrame, resume: Column | None = None) -> DataFrame:
     """Running ``sum(close * volume) / (sum(volume) + 1e-8)`` per symbol and session date.
 
     The window is ordered by ``(session_date, ts)`` inside each symbol-and-date
     partition; with the symbol windows also ordered by ``(session_date, ts)``
-    the two share one sort.
+    the two share one sort. Both sums stay as ``session_value`` and ``session_volume``.
     """
     day = Window.partitionBy("symbol", "session_date").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    pv = F.sum(F.col("close") * F.col("volume")).over(day)
-    v = F.sum("volume").over(day)
-    return df.withColumn("vwap", pv / (v + config.EPSILON))
+    df = df.withColumns({
+        "session_value": F.sum(step(F.col("close") * F.col("volume"), "session_value", resume)).over(day),
+        "session_volume": F.sum(step(F.col("volume"), "session_volume", resume)).over(day)})
+    return df.withColumn("vwap", F.col("session_value") / (F.col("session_volume") + config.EPSILON))
 
 
 def with_dist_to_vwap(df: DataFrame) -> DataFrame:

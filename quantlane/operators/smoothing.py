@@ -138,23 +138,28 @@ def ewm_grouped(df: DataFrame, series: dict[str, tuple[str, float]], partition_b
 def with_smoothed_indicators(df: DataFrame, order_by: tuple[str, ...] = ("ts",),
                              atr_alpha: float = config.ATR_ALPHA, rsi_alpha: float = config.RSI_ALPHA,
                              fast_span: float = config.EMA_FAST_SPAN, slow_span: float = config.EMA_SLOW_SPAN,
-                             block: int = DEFAULT_BLOCK) -> DataFrame:
+                             block: int = DEFAULT_BLOCK, resume: Column | None = None) -> DataFrame:
     """ATR, RSI and the fast/slow EMA pair in one shared scan.
 
     Needs ``true_range`` and ``close``. ATR smooths true range seeded by the
     first range. RSI smooths the up and down moves, both 0 on the first row,
     and is ``100 - 100 / (1 + gain / (loss + 1e-8))``, so a flat series gives 0.
+    Both averages stay as ``avg_gain`` and ``avg_loss``. ``resume`` tells each symbol's first row
+    if that row already holds all five averages, which then go on from there.
     """
     w = Window.partitionBy("symbol").orderBy(*order_by)
     delta = F.coalesce(F.col("close") - F.lag("close").over(w), F.lit(0.0))
     df = df.withColumn("_up", F.when(delta > 0, delta).otherwise(F.lit(0.0))) \
            .withColumn("_down", F.when(delta < 0, -delta).otherwise(F.lit(0.0)))
-    df = ewm(df, {
+    series = {
         "atr_14": (F.col("true_range"), atr_alpha),
-        "_gain": (F.col("_up"), rsi_alpha),
-        "_loss": (F.col("_down"), rsi_alpha),
+        "avg_gain": (F.col("_up"), rsi_alpha),
+        "avg_loss": (F.col("_down"), rsi_alpha),
         "ema_fast": (F.col("close"), span_to_alpha(fast_span)),
         "ema_slow": (F.col("close"), span_to_alpha(slow_span)),
-    }, order_by=order_by, block=block)
-    rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.col("_gain") / (F.col("_loss") + config.EPSILON))
-    return df.withColumn("rsi_14", rsi).drop("_up", "_down", "_gain", "_loss")
+    }
+    if resume is not None:
+        series = {name: (F.when(resume, F.col(name)).otherwise(x), a) for name, (x, a) in series.items()}
+    df = ewm(df, series, order_by=order_by, block=block)
+    rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.col("avg_gain") / (F.col("avg_loss") + config.EPSILON))
+    return df.withColumn("rsi_14", rsi).drop("_up", "_down")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlane import config
@@ -41,32 +41,33 @@ def with_vix(bars: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def compute_indicators(bars: DataFrame, index: DataFrame, fast_span: float = config.EMA_FAST_SPAN,
-                       slow_span: float = config.EMA_SLOW_SPAN) -> DataFrame:
+                       slow_span: float = config.EMA_SLOW_SPAN, resume: Column | None = None) -> DataFrame:
     """Every indicator and the label on all bars, before cleaning.
 
     Input: clean bars with ``session_date``, and the index series. The
     smoothing scan runs first, straight after the symbol shuffle: its carry
     step reads the scan's input a second time, and that input is then only
-    the clean bars, not the as-of join and the other windows.
+    the clean bars, not the as-of join and the other windows. ``resume`` tells
+    each symbol's first row if running sums and averages go on from its stored values.
     """
     df = ind.with_true_range(bars, ORDER)
-    df = with_smoothed_indicators(df, order_by=ORDER, fast_span=fast_span, slow_span=slow_span)
+    df = with_smoothed_indicators(df, order_by=ORDER, fast_span=fast_span, slow_span=slow_span, resume=resume)
     df = ind.with_trend_alignment(df)
     df = with_vix(df, index)
     df = ind.with_log_return(df, ORDER)
     df = ind.with_vol_index_features(df, ORDER)
     df = ind.with_rolling_stats(df, order_by=ORDER)
     df = ind.with_squeeze_factor(df)
-    df = ind.with_obv(df, ORDER)
+    df = ind.with_obv(df, ORDER, resume)
     df = ind.with_obv_slope(df, order_by=ORDER)
-    df = ind.with_session_vwap(df)
+    df = ind.with_session_vwap(df, resume)
     df = ind.with_dist_to_vwap(df)
     df = ind.with_forward_return(df, order_by=ORDER)
     return ind.with_direction_label(df)
 
 
-def keep_finite(df: DataFrame, columns) -> DataFrame:
-    """Rows where every listed column is not null, and every double is not NaN or infinite."""
+def all_finite(df: DataFrame, columns) -> Column:
+    """Whether every listed column is not null, and every double is not NaN or infinite."""
     types = dict(df.dtypes)
     cond = F.lit(True)
     for c in columns:
@@ -74,7 +75,12 @@ def keep_finite(df: DataFrame, columns) -> DataFrame:
             cond = cond & is_finite(c)
         else:
             cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return cond
+
+
+def keep_finite(df: DataFrame, columns) -> DataFrame:
+    """Rows where :func:`all_finite` holds."""
+    return df.where(all_finite(df, columns))
 
 
 LABEL_COLUMNS = ("forward_return", "target")

@@ -21,7 +21,7 @@ from quantlane.operators import gates, options, resample
 from quantlane.operators import indicators as ind
 from quantlane.operators.smoothing import ewm, with_smoothed_indicators
 from quantlane.plans import features as feat
-from quantlane.plans import backfill, bar_checks, models, outcomes, signals, snapshots
+from quantlane.plans import backfill, bar_checks, daily_refresh, models, outcomes, signals, snapshots
 from quantlane.plans import universe as universe_plan
 from quantlane.plans.snapshots import vwap_distance_snapshot as _vwap_snapshot
 from quantlane.sources import bars as bar_source
@@ -366,6 +366,17 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe_plan.materialise(spark, table, out).select(*feat.FEATURE_TABLE_COLUMNS)
 
 
+def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's downloads changed in the feature table, which is kept and never rebuilt.
+
+    Columns as in :func:`quantlane.plans.daily_refresh.refresh_report`. Dates applied by earlier runs stay.
+    """
+    store = os.path.join(session.job_dir(spark, "daily_refresh", data_dir), "features")
+    index = universe_plan.materialise(spark, index_series(spark, data_dir), f"{store}_index")
+    daily_refresh.refresh_all(spark, raw_bars(spark, data_dir), index, store)
+    return daily_refresh.refresh_report(spark, store)
+
+
 def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """symbol, n_bars, n_kept, n_dropped."""
     return feat.clean_features_report(clean_bars(spark, data_dir), features(spark, data_dir))
