@@ -21,7 +21,7 @@ from quantlane.operators import gates, options, resample
 from quantlane.operators import indicators as ind
 from quantlane.operators.smoothing import ewm, with_smoothed_indicators
 from quantlane.plans import features as feat
-from quantlane.plans import backfill, bar_checks, daily_refresh, models, outcomes, signals, snapshots
+from quantlane.plans import backfill, backtest, bar_checks, daily_refresh, models, outcomes, signals, snapshots
 from quantlane.plans import universe as universe_plan
 from quantlane.plans.snapshots import vwap_distance_snapshot as _vwap_snapshot
 from quantlane.sources import bars as bar_source
@@ -553,6 +553,17 @@ def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.signal_outcomes(past_signals(spark, data_dir), bars)
 
 
+def trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, what an account would have earned that traded past signals, one at a time for each symbol.
+
+    Columns as in :func:`quantlane.plans.backtest.account_by_date`. The trades are written under the shared folder.
+    """
+    found = past_signals(spark, data_dir)
+    ended = outcomes.signal_outcomes(found, bar_source.clean_bars(raw_bars(spark, data_dir)))
+    path = os.path.join(session.job_dir(spark, "trading_backtest", data_dir), "trades")
+    return backtest.account_by_date(universe_plan.materialise(spark, backtest.taken_trades(found, ended), path))
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """prob_pct, n_scores, n_matched, mean_prob_up, up_share, mean_forward_return."""
     return outcomes.score_calibration(_scores(spark, data_dir), forward_return(spark, data_dir))
