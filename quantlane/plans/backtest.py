@@ -13,16 +13,6 @@ TRADE_COLUMNS = "score_id long, symbol string, opened timestamp_ntz, closed time
                 "net_profit double, capital double"
 
 
-def _without_overlaps(signals: pd.DataFrame) -> pd.DataFrame:
-    """One symbol's trades: the first signal, then each time the next one after the open trade has closed."""
-    signals = signals.sort_values(["opened", "score_id"], ignore_index=True)
-    taken, i = [], 0
-    while i < len(signals):
-        taken.append(i)
-        i = signals["opened"].searchsorted(signals["closed"][i])
-    return signals.iloc[taken]
-
-
 def taken_trades(signals: DataFrame, outcomes: DataFrame, bar_minutes: int = config.BAR_MINUTES,
                  zone: str = config.EXCHANGE_ZONE) -> DataFrame:
     """score_id, symbol, opened, closed, outcome, net_profit, capital of the signals that an account would trade.
@@ -33,13 +23,22 @@ def taken_trades(signals: DataFrame, outcomes: DataFrame, bar_minutes: int = con
     if no bar followed it. A symbol has one signal per refresh at most, so its group is bounded by the time
     covered, not by the number of symbols.
     """
+    def without_overlaps(found: pd.DataFrame) -> pd.DataFrame:
+        """The first signal, then each time the next one after the open trade has closed."""
+        found = found.sort_values(["opened", "score_id"], ignore_index=True)
+        taken, i = [], 0
+        while i < len(found):
+            taken.append(i)
+            i = found["opened"].searchsorted(found["closed"][i])
+        return found.iloc[taken]
+
     ended = outcomes.where("outcome != 'no_bars'").select(
         "score_id", "symbol", (F.col("exit_ts") + F.expr(f"INTERVAL {bar_minutes} MINUTES")).alias("closed"),
         "outcome", "net_profit")
     held = signals.select("score_id", to_exchange_time("run_ts", zone).alias("opened"),
                           (F.col("premium") * F.col("required_qty")).alias("capital")).join(ended, "score_id")
     columns = [c.split()[0] for c in TRADE_COLUMNS.split(", ")]
-    return held.select(*columns).groupBy("symbol").applyInPandas(_without_overlaps, TRADE_COLUMNS)
+    return held.select(*columns).groupBy("symbol").applyInPandas(without_overlaps, TRADE_COLUMNS)
 
 
 def account_by_date(trades: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from quantlane.operators import gates, options, resample
 from quantlane.operators import indicators as ind
 from quantlane.operators.smoothing import ewm, with_smoothed_indicators
 from quantlane.plans import features as feat
-from quantlane.plans import backfill, backtest, bar_checks, daily_refresh, models, outcomes, signals, snapshots
+from quantlane.plans import backfill, backtest, bar_checks, daily_refresh, model_search, models, outcomes, signals, snapshots
 from quantlane.plans import universe as universe_plan
 from quantlane.plans.snapshots import vwap_distance_snapshot as _vwap_snapshot
 from quantlane.sources import bars as bar_source
@@ -438,6 +438,12 @@ def direction_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.direction_model_eval(_split_rows(spark, data_dir), fit_direction_models(spark, data_dir))
 
 
+def direction_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """max_depth, learning_rate, n_symbols, n_rows, log_loss, base_log_loss, rank of each setting of the model."""
+    path = os.path.join(session.job_dir(spark, "direction_model_search", data_dir), "settings")
+    return universe_plan.materialise(spark, model_search.compare_settings(_split_rows(spark, data_dir)), path)
+
+
 # --- the batch signal job ----------------------------------------------------
 
 def _universe(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = 60,
