@@ -2,9 +2,9 @@
 
 Two sets of limited sizes that are similar enough differ in at most d shingles. Cut by hash into more
 than d classes, they must agree in a whole class. So each set is indexed by the combination of its
-shingles in every class, and only documents that share a combination are compared. Equal sets count
-as one from the start. Combinations that few sets share give pairs to verify. Those that many share
-gather families of near copies, which are compared in blocks and return only what connects them.
+shingles in every class, and only sets that share a combination, or are connected by such, are compared.
+Equal sets count as one from the start. Families of sets are compared by short sketches, which rule out
+most pairs for certain; whole sets travel only for the pairs that are left.
 """
 
 from __future__ import annotations
@@ -15,19 +15,20 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantlane.llm.components import components
 from quantlane.llm.tables import discard, staged, tidy
 
-#: Sets that share a combination and are still paired one by one.
-PAIRED = 32
-#: Shingles and sets that one block of a family holds.
-BLOCK_SHINGLES = 500_000
-BLOCK_SETS = 1000
-#: Columns of the membership matrix that are multiplied at once.
-COLUMNS_AT_ONCE = 4096
+#: Sets and bytes of sketches that one block of a family holds.
+BLOCK_SETS = 4000
+BLOCK_BYTES = 16_000_000
+#: 64-bit words of sketches that are compared at once.
+WORDS_AT_ONCE = 1 << 20
+#: Tells a set's two size groups apart.
+_ODD_GROUP = 0x1E3779B97F4A7C15
+_NO_PARTNER = np.iinfo(np.int64).max
 _REMEMBERED_WORDS = 200_000
 #: Documents whose sets one worker holds at once.
 _ROWS_AT_ONCE = 1000
@@ -135,19 +136,103 @@ def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes())
 
 
-def _similar(common: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets are similar, from the size of their intersection and the sum of their sizes."""
-    return 100 * common >= percent * (total - common)
+def _sketch(shingles: np.ndarray, group: int, percent: int) -> bytes:
+    """For each part of the hash range whether the set has an odd number of shingles in it, as bits.
 
+    Two sets have at least as many differing shingles as their sketches have differing bits. All sets of a
+    size group have sketches of the same length, with two to four bits for each shingle.
+    """
+    bits = max(64, 1 << int(2 * _size_bounds(percent)[group + 1]).bit_length())
+    at = ((shingles >> np.uint64(32)) * np.uint64(bits)) >> np.uint64(32)
+    return np.packbits(np.bincount(at.astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def _members(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, odd, size, own, sketch): each set in both size groups that it has combinations of.
+
+    `odd` is the group's parity, and `own` tells whether the set is of the group's own size class.
+    """
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_parts(batches):
+            rows = []
+            for node, packed in zip(batch.column("node").to_pylist(), batch.column("shingles"), strict=True):
+                shingles = np.frombuffer(packed.as_buffer(), dtype=np.uint64)
+                own = int(np.searchsorted(_size_bounds(percent), len(shingles), side="right")) - 1
+                rows += [(node, group % 2, len(shingles), group == own, _sketch(shingles, group, percent))
+                         for group in (own, own + 1)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)],
+                                                 names=["node", "odd", "size", "own", "sketch"])
+
+    return sets.select("node", "shingles").mapInArrow(
+        sketched, "node long, odd long, size long, own boolean, sketch binary")
+
+
+def _member(node: str, odd: str) -> Column:
+    """One number for a set in one of its two size groups."""
+    return F.col(node).bitwiseXOR(F.expr(f"{odd} * {_ODD_GROUP}"))
+
+
+def _near_pairs(table: pa.Table, percent: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows whose sketches allow that the sets are similar, unless their labels are equal.
 
-def _paired_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among sets that share a combination with few others."""
-    few = shared.filter(F.col("holders") <= PAIRED).select("key", "node").distinct()
-    pairs = few.select("key", F.col("node").alias("a")).join(
-        few.select("key", F.col("node").alias("b")), "key").filter("a < b").groupBy(
-        "a", "b", F.expr("key & 15").alias("kind")).count()
-    # Pairs that also share combinations with many others meet in a family.
-    pairs = pairs.filter(F.col("count") >= F.expr("kind & 7")).select("a", "b").distinct()
+    Unless `every` pair is wanted, each row is paired only with the smallest such set and with the likest.
+    """
+    size, own, side, label = (table[c].to_numpy() for c in ("size", "own", "side", "label"))
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(len(size), -1)
+    largest = np.searchsorted(size, size * 100 // percent, side="right")
+    both = side.any() and not side.all()
+    # For each row the first partner, and the one with the fewest differing bits before its number.
+    first, likest = np.full((2, len(size)), _NO_PARTNER)
+    at_once = max(1, WORDS_AT_ONCE // sketch.shape[1])
+    left, right, start = [], [], 0
+    while start < len(size):
+        rows = max(1, at_once // max(1, int(largest[start]) - start))
+        end = min(len(size), start + rows)
+        row, other = np.arange(start, end)[:, None], np.arange(start, largest[end - 1])
+        # Two sets of the smaller size class meet in their own group.
+        wanted = (other > row) & (own[row] | own[other]) & (label[row] != label[other])
+        if both:
+            wanted &= side[row] != side[other]
+        i, j = np.nonzero(wanted)
+        i, j = i + start, j + start
+        for part in range(0, len(i), at_once):
+            a, b = i[part:part + at_once], j[part:part + at_once]
+            differing = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+            near = differing * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+            a, b, differing = a[near], b[near], differing[near] << 32
+            if every:
+                left.append(a)
+                right.append(b)
+            else:
+                np.minimum.at(first, b, a)
+                np.minimum.at(likest, b, differing | a)
+                np.minimum.at(likest, a, differing | b)
+        start = end
+    for partner in (first, likest):
+        left.append(np.flatnonzero(partner < _NO_PARTNER))
+        right.append(partner[left[-1]] & 0xFFFFFFFF)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _links(families: DataFrame, sets: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Links (a, b) within families among sets with different labels; see `_near_pairs`."""
+    def near(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("size", "ascending"), ("node", "ascending")])
+        a, b = _near_pairs(table, percent, every)
+        return pa.table({"a": table["node"].take(pa.array(a)), "b": table["node"].take(pa.array(b))})
+
+    # Large families are cut into blocks, and each pair of blocks is a group of its own.
+    blocks = families.groupBy("family").agg(F.ceil(F.greatest(
+        F.sum(F.length("sketch")) / BLOCK_BYTES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
+    dealt = families.join(blocks, "family").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        (F.col("block") > F.col("other")).alias("side"), "node", "size", "own", "label", "sketch")
+    pairs = staged(dealt.repartition("family", "low", "high").groupBy("family", "low", "high").applyInArrow(
+        near, "a long, b long").select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-pairs")
     pairs = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,73 +242,12 @@ def _paired_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 left = np.frombuffer(left.as_buffer(), dtype=np.uint64)
                 right = np.frombuffer(right.as_buffer(), dtype=np.uint64)
                 common = len(np.intersect1d(left, right, assume_unique=True))
-                kept.append(bool(_similar(common, len(left) + len(right), percent)))
+                kept.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return pairs.select("a", "b", "left", "right").mapInArrow(verified, "a long, b long")
 
 
-def _connected(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the first one it is connected with, by links between the sides."""
-    sizes = np.array([len(x) for x in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    numbers = np.cumsum(count > 1) - 1
-    held = count[column] > 1
-    owner, column = owner[held], numbers[column[held]]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS_AT_ONCE):
-        part = (column >= start) & (column < start + COLUMNS_AT_ONCE)
-        member = np.zeros((len(sets), COLUMNS_AT_ONCE), dtype=np.float32)
-        member[owner[part], column[part] - start] = 1
-        common += member @ member.T
-    linked = _similar(common.astype(np.int64), sizes[:, None] + sizes, percent)
-    if side.any() and not side.all():
-        linked &= side[:, None] != side
-    rows, others = np.nonzero(linked)
-    label = np.arange(len(sets))
-    while True:
-        lower = label.copy()
-        np.minimum.at(lower, rows, label[others])
-        lower = lower[lower]
-        if (lower == label).all():
-            return label
-        label = lower
-
-
-def _fewer_links(links: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the same sets: each `a` keeps its smallest `b`, which takes over the rest.
-
-    Each `a` must have few distinct `b`; a `b` may have any number of `a`.
-    """
-    ends = links.groupBy("a").agg(F.collect_set("b").alias("ends"))
-    return ends.select(F.explode(F.array_union("ends", F.array("a"))).alias("a"),
-                       F.array_min("ends").alias("b")).filter("a != b").distinct()
-
-
-def _family_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """What connects sets that share a combination with many others."""
-    many = shared.filter(F.col("holders") > PAIRED)
-    families = components(_fewer_links(many.select(F.col("node").alias("a"), F.col("first").alias("b"))))
-    members = staged(families.join(sets, "node"), "families")
-    sizes = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.sum(F.length("shingles") / 8) / BLOCK_SHINGLES,
-                          F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "component").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        (F.col("block") > F.col("other")).alias("side"), "node", "shingles")
-
-    def connect(table: pa.Table) -> pa.Table:
-        packed = [np.frombuffer(x, dtype=np.uint64) for x in table["shingles"].to_pylist()]
-        label = _connected(packed, table["side"].to_numpy(), percent)
-        nodes = table["node"].to_numpy()
-        return pa.table({"a": nodes, "b": nodes[label]})
-
-    return _fewer_links(dealt.groupBy("component", "low", "high").applyInArrow(connect, "a long, b long"))
-
-
 @tidy
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
                       key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -251,19 +275,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
         profile, "doc long, n_shingles long, node long, keys array<long>"), "shingle-profiles")
     # Counting and joining read the same shuffle. The rows of a large group spread over all its keys.
     keyed = profiles.select("node", F.explode("keys").alias("key")).repartition("key")
-    holders = keyed.groupBy("key").agg(
-        F.count("*").alias("holders"), F.min("node").alias("first"), F.max("node").alias("last"))
-    shared = staged(keyed.join(holders.filter("first != last").drop("last"), "key"), "shared-combinations")
+    holders = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    shared = keyed.join(holders.filter("first != last").drop("last"), "key").filter("node != first")
+    shared = staged(shared.select("node", "first", F.expr("key >> 3 & 1").alias("odd")).distinct(), "shared-combinations")
     profiles = staged(profiles.drop("keys"), "shingle-counts")
     discard("shingle-profiles")
-    needed = profiles.join(shared.select("node").distinct(), "node", "left_semi")
+    needed = profiles.join(shared.select("node").union(shared.select("first")).distinct(), "node", "left_semi")
     # One document stands for each set; the text may lie in other documents with the same key too.
     keys = needed.groupBy("node").agg(F.min("doc").alias("doc"), F.max(F.col("doc").isNull()).alias("none"))
     texts = docs.join(keys.select("doc").union(keys.filter("none").select(F.lit(None).cast("long"))).distinct()
                       .withColumnRenamed("doc", "wanted"), F.col("doc").eqNullSafe(F.col("wanted")), "left_semi")
     sets = staged(_sets(texts, words), "shingle-sets")
-    links = staged(_paired_links(shared, sets, percent), "paired-links")
-    links = staged(links.unionByName(_family_links(shared, sets, percent)), "shingle-links")
+    # Sets of a size group that share a combination, or are connected by such, are a family.
+    families = components(shared.select(_member("node", "odd").alias("a"), _member("first", "odd").alias("b")))
+    families = staged(_members(sets, percent).withColumn("member", _member("node", "odd")).join(
+        families.toDF("member", "family"), "member").drop("member", "odd"), "families")
+    # Few links for each set connect most copies. Then all pairs that are not connected yet are compared.
+    labels, links = families.withColumn("label", F.col("node")), None
+    for every in (False, False, True):
+        found = _links(labels, sets, percent, every)
+        links = staged(found if links is None else links.unionByName(found), "shingle-links")
+        discard("near-pairs")
+        if not every:
+            labels = families.join(components(links).toDF("node", "label"), "node", "left").withColumn(
+                "label", F.coalesce("label", "node"))
     for name in ("families", "shingle-sets"):
         discard(name)
     nodes = profiles.filter("n_shingles > 0").groupBy("node").agg(F.min("doc").alias("least"))

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,6 +143,21 @@ def test_near_copies_match_comparing_all_pairs(spark, words, percent):
     assert sorted(map(tuple, found)) == grouped(rows, words, percent)
 
 
+def test_whole_sets_meet_only_where_sketches_allow_similarity():
+    rng = np.random.default_rng(3)
+    # Made-up families: 200 sets share half of their shingles, 200 others nearly all.
+    half, most = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (150, 295))
+    sets = [np.unique(np.append(x, rng.integers(0, 1 << 63, 300 - len(x), dtype=np.uint64)))
+            for x in [half] * 200 + [most] * 200]
+    group = int(np.searchsorted(shingle_join._size_bounds(80), 300, side="right")) - 1
+    table = pa.table({"size": [len(x) for x in sets], "own": [True] * 400, "side": [False] * 400,
+                      "label": range(400), "sketch": [shingle_join._sketch(x, group, 80) for x in sets]})
+    every = list(zip(*shingle_join._near_pairs(table, 80, every=True), strict=True))
+    assert sorted(every) == [(a, b) for a in range(200, 400) for b in range(a + 1, 400)]
+    few = list(zip(*shingle_join._near_pairs(table, 80, every=False), strict=True))
+    assert len(few) < 400 and {200} | {a for a, b in few if b == 200} == set(range(200, 400))
+
+
 def test_one_row_of_each_group_of_near_copies_stays(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
     rows = [(2, a), (2, a), (1, a + " end"), (None, a), (None, b), (None, b), (None, b + " end"), (4, c), (None, c),
