@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quantlane import config
 from quantlane.functions.timeutil import floor_time, to_exchange_time, to_instant, within_hours
+from quantlane.session import size_partitions
 
 
 def print_reject_reason() -> Column:
@@ -47,7 +48,8 @@ def arrival_report(ticks: DataFrame, minutes: int = config.BAR_MINUTES,
     ``minutes``-wide bar window closes. Repeated tick ids count once: copies
     are whole-row copies, so they share symbol and session and are removed
     inside the single shuffle on ``(symbol, session_date)``, which also
-    spreads a heavily traded symbol over its sessions.
+    spreads a heavily traded symbol over its sessions. ``ticks`` is a stored table;
+    the larger it is, the more tasks share it.
     """
     local = to_exchange_time("ts", zone)
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6
@@ -56,7 +58,7 @@ def arrival_report(ticks: DataFrame, minutes: int = config.BAR_MINUTES,
         local.cast("date").alias("session_date"),
         is_late(minutes, lateness_minutes, zone).alias("late"),
         delay.alias("delay_s"),
-    ).repartition("symbol", "session_date").dropDuplicates(["symbol", "session_date", "tick_id"])
+    ).repartition(size_partitions(ticks), "symbol", "session_date").dropDuplicates(["symbol", "session_date", "tick_id"])
     return rows.groupBy("symbol", "session_date").agg(
         F.count(F.lit(1)).cast("long").alias("n_prints"),
         F.count(F.when(F.col("late"), F.lit(1))).cast("long").alias("n_late"),
