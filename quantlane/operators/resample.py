@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quantlane import config
 from quantlane.functions.timeutil import floor_time, to_exchange_time
+from quantlane.session import size_partitions
 from quantlane.sources.ticks import print_reject_reason
 
 
@@ -48,13 +49,13 @@ def aggregate_bars(prints: DataFrame, open_order, close_order, with_count: bool
     return prints.groupBy("symbol", "ts").agg(*aggs)
 
 
-def bars_from_prints(tagged: DataFrame) -> DataFrame:
+def bars_from_prints(tagged: DataFrame, partitions: int | None = None) -> DataFrame:
     """OHLCV bars from window-tagged valid prints; repeated tick ids count once.
 
     open is the earliest print (ties: smallest tick_id), close the latest
-    (ties: largest tick_id).
+    (ties: largest tick_id). ``partitions`` is the number of tasks, by default that of any shuffle.
     """
-    clustered = tagged.repartition("symbol", "ts")
+    clustered = tagged.repartition(*([partitions] if partitions else []), "symbol", "ts")
     unique = clustered.groupBy("symbol", "ts", "tick_id").agg(
         F.first("local_ts").alias("local_ts"), F.first("price").alias("price"), F.first("size").alias("size"),
     )
@@ -65,4 +66,4 @@ def bars_from_prints(tagged: DataFrame) -> DataFrame:
 def bars_resample(ticks: DataFrame, minutes: int = config.BAR_MINUTES, zone: str = config.EXCHANGE_ZONE) -> DataFrame:
     """symbol, ts (window start, wall clock), open, high, low, close, volume, n_ticks."""
     valid = ticks.where(print_reject_reason().isNull())
-    return bars_from_prints(tag_windows(valid, minutes, zone))
+    return bars_from_prints(tag_windows(valid, minutes, zone), size_partitions(ticks))

@@ -44,9 +44,9 @@ def tick_bars(ticks: DataFrame, market_hours_only: bool) -> DataFrame:
     bars = bars_resample(ticks)
     if market_hours_only:
         bars = bars.where(within_hours(F.col("ts")))
-    from quantlane.session import cpu_partitions
+    from quantlane.session import cpu_partitions, size_partitions
 
-    bars = bars.repartition(cpu_partitions(bars.sparkSession), "symbol")
+    bars = bars.repartition(max(cpu_partitions(bars.sparkSession), size_partitions(ticks)), "symbol")
     return bars.withColumn("session_date", F.col("ts").cast("date"))
 
 

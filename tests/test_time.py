@@ -29,14 +29,16 @@ def test_same_wall_clock_in_utc_and_other_session_zones(spark):
 
 
 def test_larger_print_tables_are_shared_by_more_tasks(spark, small_dir):
+    from quantlane.operators.resample import bars_resample
     from quantlane.sources.tables import read_table
     from quantlane.sources.ticks import arrival_report
 
     ticks = read_table(spark, small_dir, "ticks")
-    once, more = (arrival_report(x)._jdf.queryExecution().optimizedPlan().toString()
-                  for x in (ticks, ticks.union(ticks).union(ticks)))
     splits = ticks.rdd.getNumPartitions()
-    assert f"], {16 * splits}" in once and f"], {48 * splits}" in more
+    for job in (arrival_report, bars_resample):
+        once, more = (job(x)._jdf.queryExecution().optimizedPlan().toString()
+                      for x in (ticks, ticks.union(ticks).union(ticks)))
+        assert f"], {16 * splits}" in once and f"], {48 * splits}" in more
 
 
 def test_arrival_report_matches_a_direct_count(spark, small_dir):
