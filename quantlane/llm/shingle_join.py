@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlane.llm.components import components
@@ -248,6 +248,18 @@ def _links(families: DataFrame, sets: DataFrame, percent: int, every: bool) -> D
     return pairs.select("a", "b", "left", "right").mapInArrow(verified, "a long, b long")
 
 
+def _shared_combinations(profiles: DataFrame) -> DataFrame:
+    """(node, first, odd): each set with the smallest one that has a combination in common with it.
+
+    The combinations outweigh the texts, so they are shuffled once: a window needs no join with their counts. The rows
+    of a large group of similar sets spread over all its combinations.
+    """
+    keyed = profiles.select("node", F.explode("keys").alias("key"))
+    first = F.min("node").over(Window.partitionBy("key"))
+    return keyed.withColumn("first", first).filter("node != first").select(
+        "node", "first", F.expr("key >> 3 & 1").alias("odd"))
+
+
 @tidy
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
                       key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -273,11 +285,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
 
     profiles = staged(docs.mapInArrow(
         profile, "doc long, n_shingles long, node long, keys array<long>"), "shingle-profiles")
-    # Counting and joining read the same shuffle. The rows of a large group spread over all its keys.
-    keyed = profiles.select("node", F.explode("keys").alias("key")).repartition("key")
-    holders = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    shared = keyed.join(holders.filter("first != last").drop("last"), "key").filter("node != first")
-    shared = staged(shared.select("node", "first", F.expr("key >> 3 & 1").alias("odd")).distinct(), "shared-combinations")
+    shared = staged(_shared_combinations(profiles).distinct(), "shared-combinations")
     profiles = staged(profiles.drop("keys"), "shingle-counts")
     discard("shingle-profiles")
     needed = profiles.join(shared.select("node").union(shared.select("first")).distinct(), "node", "left_semi")

@@ -143,6 +143,15 @@ def test_near_copies_match_comparing_all_pairs(spark, words, percent):
     assert sorted(map(tuple, found)) == grouped(rows, words, percent)
 
 
+def test_combinations_are_shuffled_once(spark, capsys):
+    profiles = spark.createDataFrame([(5, [16, 24]), (3, [16]), (9, [24, 40]), (5, [16]), (7, [56])],
+                                     "node long, keys array<long>")
+    shared = shingle_join._shared_combinations(profiles)
+    shared.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(key") == 1
+    assert {tuple(r) for r in shared.collect()} == {(5, 3, 0), (9, 5, 1)}
+
+
 def test_whole_sets_meet_only_where_sketches_allow_similarity():
     rng = np.random.default_rng(3)
     # Made-up families: 200 sets share half of their shingles, 200 others nearly all.
