@@ -67,7 +67,7 @@ def _premium(S, K, t, r, v, call, floor):
 def _d1(S, K, t, r, v):
     """Null where the formula is undefined, so that it can be evaluated for every row."""
     usable = (S > 0) & (K > 0) & (v > 0) & (t > 0)
-    return F.when(usable, F.try_divide(F.log(S / K) + (r + v * v / 2.0) * t, v * F.sqrt(t)))
+    return F.when(usable, F.try_divide(F.log(S / K) + (r + v * v * 0.5) * t, v * F.sqrt(t)))
 
 
 def _black_scholes(S, K, t, r, call, d1, d2):
@@ -91,16 +91,22 @@ def with_premium(df: DataFrame, name: str, spot, strike, t, r, sigma, is_call,
                  floor: float = config.PRICE_FLOOR) -> DataFrame:
     """``df`` with the premium of :func:`premium` as a column.
 
-    One projection per value that later steps use several times keeps the
-    formulas in compiled code, which matters where many rows are priced.
+    One projection per value that later steps use several times keeps the formulas in compiled code, which matters
+    where many rows are priced. Java only interprets long methods, so the formula is stated once for calls and
+    puts: a put is worth the call's formula with all signs turned. Without nulls its code is a third as long.
     """
     given = {"_S": _col(spot), "_K": _col(strike).cast("double"), "_t": _col(t), "_r": _col(r), "_v": _col(sigma),
              "_call": _col(is_call)}
-    S, K, t, r, v, call = (F.col(c) for c in given)
-    priced = df.withColumns(given).withColumn("_d1", _d1(S, K, t, r, v))
-    priced = priced.withColumn("_d2", F.col("_d1") - v * F.sqrt(t))
-    value = _black_scholes(S, K, t, r, call, F.col("_d1"), F.col("_d2"))
-    return priced.withColumn(name, _floored(S, K, t, v, call, value, floor)).drop(*given, "_d1", "_d2")
+    S, K, t, r, v, call, d1, d2 = (F.col(c) for c in (*given, "_d1", "_d2"))
+    priced = df.withColumns(given).withColumn("_d1", _d1(S, K, t, r, v)).withColumn("_d2", d1 - v * F.sqrt(t))
+    priced = priced.withColumns({
+        f"_x{i}": F.coalesce(F.when(call, d).otherwise(-d), F.lit(0.0)) for i, d in ((1, d1), (2, d2))})
+    priced = priced.withColumns({f"_a{i}": F.abs(f"_x{i}") for i in (1, 2)})
+    priced = priced.withColumns({f"_n{i}": plain_norm_cdf(F.col(f"_x{i}"), F.col(f"_a{i}")) for i in (1, 2)})
+    priced = priced.withColumn("_value", S * F.col("_n1") - K * F.exp(-r * t) * F.col("_n2"))
+    value = F.when(d2.isNotNull(), F.when(call, F.col("_value")).otherwise(-F.col("_value")))
+    return priced.withColumn(name, _floored(S, K, t, v, call, value, floor)).drop(
+        *given, "_d1", "_d2", *[f"_{k}{i}" for k in "xan" for i in (1, 2)], "_value")
 
 
 def price_options(specs: DataFrame, floor: float = config.PRICE_FLOOR) -> DataFrame:
@@ -174,6 +180,17 @@ def required_lots(entry_price, lot_size, target, move, max_lots: int = config.MA
     )
 
 
+def with_required_lots(df: DataFrame, name: str, entry_price, lot_size, target, move,
+                       max_lots: int = config.MAX_LOTS) -> DataFrame:
+    """``df`` with the lot count of :func:`required_lots` as a column, in compiled code like :func:`with_premium`."""
+    given = {"_p": _col(entry_price).cast("double"), "_lot": _col(lot_size).cast("long"),
+             "_T": _col(target).cast("double"), "_m": _col(move).cast("double")}
+    p, lot, T, m = (F.col(c) for c in given)
+    sized = df.withColumns(given)
+    sized = sized.withColumn("_guess", _lots_guess(p, lot, T, m, max_lots))
+    return sized.withColumn(name, _checked_lots(F.col("_guess"), p, lot, T, m, max_lots)).drop(*given, "_guess")
+
+
 def _required_lots(p, lot, T, m, max_lots):
     return let_fields(lambda guess: _checked_lots(guess, p, lot, T, m, max_lots),
                       guess=_lots_guess(p, lot, T, m, max_lots))
@@ -226,9 +243,7 @@ def size_positions(trades: DataFrame, max_lots: int = config.MAX_LOTS) -> DataFr
         "request_id", F.col("entry_price").cast("double").alias("p"), F.col("lot_size").cast("long").alias("lot"),
         F.col("target_net_profit").cast("double").alias("T"), F.col("target_move_pct").cast("double").alias("m"),
     )
-    # One projection per value that later steps use several times keeps the formulas in compiled code.
-    sized = sized.withColumn("guess", _lots_guess(p, lot, T, m, max_lots))
-    sized = sized.withColumn("n", _checked_lots(F.col("guess"), p, lot, T, m, max_lots))
+    sized = with_required_lots(sized, "n", p, lot, T, m, max_lots)
     plan = {k: F.when(n.isNotNull(), v).alias(k) for k, v in _plan_columns(p, lot, n, m).items()}
     return sized.select("request_id", n.isNotNull().alias("has_plan"), *plan.values())
 

@@ -22,12 +22,16 @@ from quantlane.sources.instruments import instrument_lookup
 def evaluate_scores(scores: DataFrame, instruments: DataFrame, *, low: float = config.NOISE_LOW,
                     high: float = config.NOISE_HIGH, time_to_expiry: float = config.TIME_TO_EXPIRY,
                     rate: float = config.RISK_FREE_RATE, target: float = config.TARGET_NET_PROFIT,
-                    move: float = config.TARGET_MOVE, floor: float = config.PRICE_FLOOR) -> DataFrame:
+                    move: float = config.TARGET_MOVE, floor: float = config.PRICE_FLOOR,
+                    to_store: bool = False) -> DataFrame:
     """Every score with its direction, contract, premium, lot count, plan and status.
 
     ``scores`` needs ``symbol, prob_up, trend_alignment, spot, sigma``; other
     columns pass through. The premium is priced for the contract the
     direction implies; sizing uses the unrounded premium.
+
+    With ``to_store`` all formulas are compiled, which is much faster for many scores. Then store the rows before
+    filtering them: a filter on the status would repeat the formulas in every place that uses their values.
     """
     df = instrument_lookup(scores, instruments)
     p = F.col("prob_up")
@@ -40,12 +44,13 @@ def evaluate_scores(scores: DataFrame, instruments: DataFrame, *, low: float = c
         "strike": opt.atm_strike("spot", "strike_step_used"),
         "option_type": F.when(F.col("direction").isNotNull(), opt.option_type("direction")),
     })
-    df = df.withColumn(
-        "premium",
-        opt.premium(F.col("spot"), F.col("strike").cast("double"), F.lit(time_to_expiry), F.lit(rate),
-                    F.col("sigma"), F.col("option_type") == "CE", floor),
-    )
-    df = df.withColumn("lots", opt.required_lots("premium", "lot_size", F.lit(target), F.lit(move)))
+    contract = (F.col("spot"), F.col("strike").cast("double"), F.lit(time_to_expiry), F.lit(rate), F.col("sigma"),
+                F.col("option_type") == "CE", floor)
+    sizing = ("premium", "lot_size", F.lit(target), F.lit(move))
+    if to_store:
+        df = opt.with_required_lots(opt.with_premium(df, "premium", *contract), "lots", *sizing)
+    else:
+        df = df.withColumn("premium", opt.premium(*contract)).withColumn("lots", opt.required_lots(*sizing))
     df = df.withColumn("status", gates.gate_status(p, "trend_alignment", "premium", "lots", low, high))
     return df.withColumn("execution_plan", opt.plan_struct("premium", "lot_size", "lots", F.lit(move)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,3 +137,11 @@ def test_odd_inputs_do_not_fail_and_give_no_plan(spark):
              (3, "A", 0.0, 90.0, 0.01, 0.065, 0.2, "PE")]
     priced = {r.spec_id: r.premium for r in opt.price_options(spark.createDataFrame(specs, SPECS)).collect()}
     assert priced[1] is None and priced[2] == 10.0 and priced[3] is None
+
+
+def test_pricing_many_rows_is_short_enough_for_machine_code(spark, capsys):
+    # Java interprets methods of more than 8000 bytes instead of compiling them.
+    rows = spark.range(3).selectExpr("id", "100.0D + id AS spot", "0.2D AS v", "id % 2 = 0 AS call", "0.01D * id AS t")
+    opt.with_premium(rows, "premium", "spot", F.lit(100), "t", F.lit(0.065), "v", "call").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
