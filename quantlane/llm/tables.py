@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 from collections.abc import Callable
@@ -58,10 +59,13 @@ def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def discard(name: str) -> None:
-    """Remove the tables that the running `tidy` operator has staged under a name and needs no more."""
+def discard(*names: str) -> None:
+    """Remove the tables that the running `tidy` operator has staged under some names and needs no more.
+
+    The shuffle files of finished steps go too, also without names.
+    """
     made = _made.get() or []
-    done = [x for x in made if os.path.basename(x).rpartition("-")[0] == name]
+    done = [x for x in made if os.path.basename(x).rpartition("-")[0] in names]
     made[:] = [x for x in made if x not in done]
     _remove(done)
 
@@ -72,7 +76,9 @@ def _remove(folders: list[str]) -> None:
     for folder in folders:
         path = jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-    # Spark removes the shuffle files of finished steps when their plans are collected as garbage.
+    # Spark removes the shuffle files of finished steps when their plans are collected as garbage, here first and then
+    # in Java.
+    gc.collect()
     jvm.System.gc()
 
 

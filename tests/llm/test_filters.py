@@ -152,6 +152,15 @@ def test_combinations_are_shuffled_once(spark, capsys):
     assert {tuple(r) for r in shared.collect()} == {(5, 3, 0), (9, 5, 1)}
 
 
+def test_combinations_are_not_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(shingle_join, "staged", lambda df, name: stored.append(df.columns) or staged(df, name))
+    rows = [(i, " ".join(f"w{j}" for j in range(i % 2, 90))) for i in range(6)]
+    found = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert stored and not any("keys" in columns for columns in stored)
+
+
 def test_whole_sets_meet_only_where_sketches_allow_similarity():
     rng = np.random.default_rng(3)
     # Made-up families: 200 sets share half of their shingles, 200 others nearly all.
