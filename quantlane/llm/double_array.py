@@ -3,28 +3,33 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 ROOT, DEAD = 0, 1
 _FREE = -1
+#: Bits of a digit. With larger digits most of the room that nodes get stays empty.
+_BITS = 6
+_DIGITS = 1 << _BITS
 #: Children from which a node gets room of its own; nodes with fewer go into the gaps.
-_MANY = 32
+_MANY = 8
 
 
 def _digits(numbers: np.ndarray, levels: int) -> list[np.ndarray]:
-    """The base-256 digits of whole numbers, highest first."""
-    return [(numbers >> 8 * level & 255).astype(np.int64) for level in reversed(range(levels))]
+    """The digits of whole numbers, highest first."""
+    return [(numbers >> _BITS * level & _DIGITS - 1).astype(np.int64) for level in reversed(range(levels))]
 
 
 class DoubleArrayTrie:
     """A set of sequences of whole numbers, all of the same length.
 
     A state is a slot. Its child for digit d lies in slot `base[state] + d`, and `check` holds the state
-    there, so a slot that belongs to another state gives no match.
+    there, so a slot that belongs to another state gives no match. A pickled trie is compressed, since many slots are
+    free and tasks keep what they were sent.
     """
 
     def __init__(self, keys: np.ndarray):
         """`keys` has one sequence in each row."""
-        self.levels = max(1, -(-int(keys.max(initial=1)).bit_length() // 8))
+        self.levels = max(1, -(-int(keys.max(initial=1)).bit_length() // _BITS))
         self.base = np.zeros(1024, dtype=np.int32)
         self.check = np.full(1024, _FREE, dtype=np.int32)
         self.check[[ROOT, DEAD]] = -2
@@ -33,20 +38,32 @@ class DoubleArrayTrie:
         states = np.zeros(len(keys), dtype=np.int64)
         for column in keys.T:
             for digits in _digits(column, self.levels):
-                edges, back = np.unique(states << 8 | digits, return_inverse=True)
+                edges, back = np.unique(states << _BITS | digits, return_inverse=True)
                 if len(edges):
-                    states = self._place(edges >> 8, edges & 255)[back]
+                    states = self._place(edges >> _BITS, edges & _DIGITS - 1)[back]
+
+    def __getstate__(self) -> dict:
+        packed = {x: pa.compress(getattr(self, x), "lz4", asbytes=True) for x in ("base", "check")}
+        return {**self.__dict__, **packed, "slots": len(self.base)}
+
+    def __setstate__(self, state: dict) -> None:
+        size = 4 * state.pop("slots")
+        for x in ("base", "check"):
+            state[x] = np.frombuffer(pa.decompress(state[x], size, "lz4"), dtype=np.int32)
+        self.__dict__.update(state)
 
     def advance(self, states: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
         """The states after one more number each; DEAD where no key goes on so."""
+        # A number with more digits than any key would look like its last digits.
+        states = np.where(numbers >> _BITS * self.levels > 0, DEAD, states)
         for digits in _digits(numbers, self.levels):
             slots = self.base[states] + digits
             states = np.where(self.check[slots] == states, slots, DEAD)
         return states
 
     def _grow(self, size: int) -> None:
-        # Every base leaves room for all 256 digits behind it.
-        more = size + 256 - len(self.check)
+        # Every base leaves room for all digits behind it.
+        more = size + _DIGITS - len(self.check)
         if more > 0:
             self.base = np.append(self.base, np.zeros(more, dtype=np.int32))
             self.check = np.append(self.check, np.full(more, _FREE, dtype=np.int32))
@@ -57,9 +74,9 @@ class DoubleArrayTrie:
         counts = np.diff(np.append(starts, len(parents)))
         bases = np.zeros(len(starts), dtype=np.int64)
         large = counts >= _MANY
-        # Children placed before reach up to 255 slots beyond the end.
-        bases[large] = self._end + 256 * np.arange(1, large.sum() + 1)
-        self._end += 256 * int(large.sum() + 1)
+        # Children placed before reach up to a digit's range beyond the end.
+        bases[large] = self._end + _DIGITS * np.arange(1, large.sum() + 1)
+        self._end += _DIGITS * int(large.sum() + 1)
         # The rest shares the gaps and about as much new room as it has children.
         self._end += int(counts[~large].sum())
         self._grow(self._end)
@@ -83,7 +100,7 @@ class DoubleArrayTrie:
             self._take(slots[placed], parents[left][placed])
             left[np.flatnonzero(left)[placed]] = False
             if won.mean() < 0.2:
-                self._end += self._end // 8 + 256
+                self._end += self._end // 8 + _DIGITS
                 self._grow(self._end)
         self.base[parents[starts]] = bases
         return bases[owner] + digits

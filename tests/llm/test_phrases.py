@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 
@@ -25,6 +26,19 @@ def test_trie_finds_exactly_its_keys(size):
     assert len({*states[:len(keys)].tolist()}) == len(keys)
 
 
+def test_trie_takes_little_memory_and_travels_compressed():
+    rng = np.random.default_rng(0)
+    numbers = rng.permutation(70_000) + 1
+    keys = np.unique(numbers[(60_000 * rng.random((500_000, 2)) ** 3).astype(np.int64)], axis=0)
+    trie = DoubleArrayTrie(keys)
+    size = trie.base.nbytes + trie.check.nbytes
+    sent = pickle.dumps(trie)
+    assert size < 110 * len(keys) and len(sent) < size / 3
+    asked = np.concatenate([keys, keys[:, ::-1]])
+    found, expected = (t.advance(t.advance(ROOT, asked[:, 0]), asked[:, 1]) for t in (pickle.loads(sent), trie))
+    assert (found == expected).all() and (found[:len(keys)] != DEAD).all()
+
+
 def counted(rows):
     """Phrases of one to three words with their counts, by language."""
     found = {}
